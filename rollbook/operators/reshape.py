@@ -1,9 +1,12 @@
 """Wide-to-long and long-to-wide reshaping.
 
 ``unpivot_cells`` turns value columns whose headers carry data into rows. Each
-header's parsed attributes travel with its cell as literals, so the whole
-reshape is a single ``Expand`` inside one codegen stage, with no shuffle and no
-per-row parsing.
+header's parsed attributes travel with its cell as literals, so the reshape is
+one generator inside the scan's stage, with no shuffle and no per-row parsing.
+The cells are built as an array of structs: an array's element type merges the
+nullability of every struct, so an attribute that is NULL for some headers
+(an undated item) stays NULL. ``DataFrame.unpivot`` takes the value type from
+the first column alone, which would read such a NULL back as 0.
 """
 
 from __future__ import annotations
@@ -43,12 +46,13 @@ def unpivot_cells(
         if value_type == "double":
             value = nan_to_null(value)
         fields = [c.alias(k) for k, c in attributes.items()] + [value.alias(value_name)]
-        structs.append(F.struct(*fields).alias(header))
-    long = df.unpivot([col(i) for i in ids], structs, _HEADER, _CELL)
+        structs.append(F.struct(F.lit(header).alias(_HEADER), *fields))
+    long = df.select(*[col(i) for i in ids], F.explode(F.array(*structs)).alias(_CELL))
     if not keep_nulls:
         long = long.filter(F.col(f"{_CELL}.{value_name}").isNotNull())
-    header = [F.col(_HEADER).alias(header_name)] if header_name else []
-    return long.select(*[col(i) for i in ids], *header, f"{_CELL}.*")
+    header = [F.col(f"{_CELL}.{_HEADER}").alias(header_name)] if header_name else []
+    attributes = [F.col(f"{_CELL}.{k}").alias(k) for k in next(iter(cells.values()))]
+    return long.select(*[col(i) for i in ids], *header, *attributes, F.col(f"{_CELL}.{value_name}").alias(value_name))
 
 
 def pivot_wide(

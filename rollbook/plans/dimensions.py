@@ -134,3 +134,67 @@ def dim_date(spark: SparkSession, term: Term = Term()) -> DataFrame:
         d.isin(*[cp.cutoff for cp in term.checkpoints]).alias("is_checkpoint_date"),
         calendar.is_weekday(d).alias("is_school_day"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the dimensions.
+DIM_STUDENT_SQL = """
+WITH students AS (SELECT DISTINCT student_id, student_name FROM gradebook),
+     state_ids AS (SELECT DISTINCT eduid, student_name FROM isat),
+     linked AS (
+       SELECT s.student_id, s.student_name, i.eduid
+       FROM students s LEFT JOIN state_ids i ON s.student_name = i.student_name
+     )
+SELECT CAST(row_number() OVER (ORDER BY student_id, eduid NULLS LAST, student_name) AS BIGINT) AS student_key,
+       student_id, student_name, eduid
+FROM linked
+"""
+
+DIM_COURSE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY course_id) AS BIGINT) AS course_key,
+       course_id,
+       split_part(course_id, '-', 2) AS subject,
+       CAST(split_part(course_id, '-', 3) AS INTEGER) AS grade_level
+FROM (SELECT DISTINCT course_id FROM gradebook)
+"""
+
+DIM_SECTION_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY course_id, section_id, teacher NULLS LAST) AS BIGINT) AS section_key,
+       course_id, section_id, teacher AS teacher_name
+FROM (SELECT DISTINCT course_id, section_id, teacher FROM gradebook)
+"""
+
+DIM_SECTION_UNIQUE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY course_id, section_id) AS BIGINT) AS section_key,
+       course_id, section_id, teacher_name
+FROM (SELECT course_id, section_id, min(teacher) AS teacher_name FROM gradebook GROUP BY course_id, section_id)
+"""
+
+
+def _dim_assignment_sql() -> str:
+    from rollbook.plans.long import GRADES_LONG_SQL
+
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY due_date NULLS LAST, assignment_type NULLS LAST,
+                                        assignment_number NULLS LAST, assignment_name) AS BIGINT)
+         AS assignment_key,
+       assignment_name, assignment_type, assignment_number, due_date
+FROM (SELECT DISTINCT assignment_name, assignment_type, assignment_number, due_date FROM ({GRADES_LONG_SQL}))
+"""
+
+
+DIM_ASSIGNMENT_SQL = _dim_assignment_sql()
+
+DIM_DATE_SQL = """
+SELECT CAST(date_diff('day', DATE '2026-01-05', d) + 1 AS BIGINT) AS date_key,
+       d AS full_date,
+       CAST(week(d) AS BIGINT) AS week_number,
+       CAST(month(d) AS BIGINT) AS month_number,
+       strftime(d, '%B') AS month_name,
+       CAST(quarter(d) AS BIGINT) AS quarter,
+       CAST(dayofweek(d) AS BIGINT) AS day_of_week,
+       CASE d WHEN DATE '2026-01-23' THEN 'Week 3' WHEN DATE '2026-02-13' THEN 'Week 6'
+              WHEN DATE '2026-03-06' THEN 'Week 9' END AS checkpoint_name,
+       d IN (DATE '2026-01-23', DATE '2026-02-13', DATE '2026-03-06') AS is_checkpoint_date,
+       dayofweek(d) BETWEEN 1 AND 5 AS is_school_day
+FROM (SELECT CAST(unnest(generate_series(DATE '2026-01-05', DATE '2026-03-28', INTERVAL 1 DAY)) AS DATE) AS d)
+"""

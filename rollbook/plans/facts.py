@@ -81,3 +81,39 @@ def fact_assessment(stg_isat: DataFrame, dim_student: DataFrame) -> DataFrame:
     return stg_isat.join(dim_student.select("eduid", "student_key"), "eduid", "left").select(
         "student_key", "math_scale_score", "math_performance_level", "ela_scale_score", "ela_performance_level"
     )
+
+
+def _facts_sql():
+    from rollbook.plans.dimensions import DIM_ASSIGNMENT_SQL, DIM_COURSE_SQL, DIM_DATE_SQL, DIM_SECTION_SQL, DIM_STUDENT_SQL
+    from rollbook.plans.long import ATTENDANCE_LONG_SQL, GRADES_LONG_SQL
+
+    dims = f"""
+WITH ds AS ({DIM_STUDENT_SQL}), dc AS ({DIM_COURSE_SQL}), dse AS ({DIM_SECTION_SQL}),
+     da AS ({DIM_ASSIGNMENT_SQL}), dd AS ({DIM_DATE_SQL})"""
+    grade = f"""{dims}
+SELECT ds.student_key, dc.course_key, dse.section_key, da.assignment_key, dd.date_key, g.score, g.is_submitted
+FROM ({GRADES_LONG_SQL}) g
+LEFT JOIN ds ON g.student_id = ds.student_id
+LEFT JOIN dc ON g.course_id = dc.course_id
+LEFT JOIN dse ON g.course_id = dse.course_id AND g.section_id = dse.section_id
+LEFT JOIN da ON g.assignment_name = da.assignment_name
+LEFT JOIN dd ON g.due_date = dd.full_date
+"""
+    attendance = f"""{dims}
+SELECT ds.student_key, dc.course_key, dse.section_key, dd.date_key, a.attendance_status, a.is_absent
+FROM ({ATTENDANCE_LONG_SQL}) a
+LEFT JOIN ds ON a.student_id = ds.student_id
+LEFT JOIN dc ON a.course_id = dc.course_id
+LEFT JOIN dse ON a.course_id = dse.course_id AND a.section_id = dse.section_id
+LEFT JOIN dd ON a.school_date = dd.full_date
+"""
+    assessment = f"""
+WITH ds AS ({DIM_STUDENT_SQL})
+SELECT ds.student_key, i.math_scale_score, i.math_performance_level, i.ela_scale_score, i.ela_performance_level
+FROM isat i LEFT JOIN ds ON i.eduid = ds.eduid
+"""
+    return grade, attendance, assessment
+
+
+# Reference SQL (DuckDB dialect) for the facts.
+FACT_GRADE_SQL, FACT_ATTENDANCE_SQL, FACT_ASSESSMENT_SQL = _facts_sql()

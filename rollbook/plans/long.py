@@ -71,3 +71,48 @@ def attendance_long(stg_attendance: DataFrame, include_nulls: bool = False) -> D
         status.alias("attendance_status"),
         F.coalesce(mark == "Absent", F.lit(False)).alias("is_absent"),
     )
+
+
+def _grades_long_sql(include_nulls: bool) -> str:
+    from rollbook.plans.staging import STAGE_GRADEBOOK_SQL
+
+    nulls = "INCLUDE NULLS" if include_nulls else "EXCLUDE NULLS"
+    return f"""
+WITH stg AS ({STAGE_GRADEBOOK_SQL}),
+cells AS (
+  SELECT * FROM stg UNPIVOT {nulls} (score FOR assignment_name IN (
+    COLUMNS(* EXCLUDE (student_id, student_name, course_id, section_id, teacher_name, current_grade))))
+)
+SELECT student_id, student_name, course_id, section_id, teacher_name, current_grade,
+       assignment_name, score,
+       CASE WHEN starts_with(assignment_name, 'test') THEN 'Test' ELSE 'Assignment' END AS assignment_type,
+       TRY_CAST(nullif(regexp_extract(assignment_name, '[0-9]+'), '') AS INTEGER) AS assignment_number,
+       CAST(try_strptime(regexp_extract(assignment_name, '[0-9]{{4}}_[0-9]{{2}}_[0-9]{{2}}'), '%Y_%m_%d') AS DATE)
+         AS due_date,
+       score IS NOT NULL AS is_submitted
+FROM cells
+"""
+
+
+def _attendance_long_sql(include_nulls: bool) -> str:
+    nulls = "INCLUDE NULLS" if include_nulls else "EXCLUDE NULLS"
+    status = "CASE WHEN mark IS NULL OR mark = '' THEN 'Present' ELSE mark END" if include_nulls else "mark"
+    return f"""
+WITH cells AS (
+  SELECT * FROM attendance UNPIVOT {nulls} (mark FOR day_column IN (
+    COLUMNS(* EXCLUDE (student_id, student_name, course_id, section_id))))
+)
+SELECT student_id, student_name, course_id, section_id,
+       CAST(strptime(regexp_extract(day_column, '^day_([0-9]{{4}}_[0-9]{{2}}_[0-9]{{2}})$', 1), '%Y_%m_%d') AS DATE)
+         AS school_date,
+       {status} AS attendance_status,
+       coalesce(mark = 'Absent', false) AS is_absent
+FROM cells
+"""
+
+
+# Reference SQL (DuckDB dialect) for the long tables.
+GRADES_LONG_SQL = _grades_long_sql(False)
+GRADES_LONG_WITH_MISSING_SQL = _grades_long_sql(True)
+ATTENDANCE_LONG_SQL = _attendance_long_sql(False)
+ATTENDANCE_LONG_ALL_DAYS_SQL = _attendance_long_sql(True)

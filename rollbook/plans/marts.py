@@ -25,6 +25,12 @@ DASHBOARD_COLUMNS = (
 )
 
 
+DASHBOARD_TIE_BREAKS = (
+    "student_key", "course_key", "section_key", "student_id", "course_id", "section_id",
+    "isat_math_score", "isat_math_level", "isat_ela_score", "isat_ela_level",
+)
+
+
 def class_summary(snapshot: DataFrame, t: Thresholds = Thresholds()) -> DataFrame:
     """Class size, grade range, exact mean and letter counts over graded rows.
 
@@ -72,10 +78,12 @@ def dashboard_rows(snapshot: DataFrame, t: Thresholds = Thresholds()) -> DataFra
 
 def dashboard_order(severity_first: bool = False) -> list:
     """Risk label text descending (On Track first), or most severe first; then
-    grade ascending with NULL last, then name."""
+    grade ascending with NULL last, then name. The remaining columns break
+    ties, so only rows equal in every column can trade places."""
     level = F.col("overall_risk_level")
     first = rules.risk_severity_rank(level).asc() if severity_first else level.desc_nulls_last()
-    return [first, F.col("current_grade").asc_nulls_last(), F.col("student_name").asc_nulls_last()]
+    tie_breaks = [F.col(c).asc_nulls_first() for c in DASHBOARD_TIE_BREAKS]
+    return [first, F.col("current_grade").asc_nulls_last(), F.col("student_name").asc_nulls_last(), *tie_breaks]
 
 
 def student_dashboard(snapshot: DataFrame, t: Thresholds = Thresholds(), severity_first: bool = False) -> DataFrame:
@@ -89,3 +97,87 @@ def dashboard_json(dashboard: DataFrame) -> DataFrame:
     """One JSON object per dashboard row, every column a key, NULL and NaN as null."""
     fields = [c for c in dashboard.columns if c != "row_position"]
     return dashboard.select("row_position", json_record(dashboard, fields).alias("record"))
+
+
+def class_summary_sql(snapshot_sql: str) -> str:
+    """Reference SQL (DuckDB dialect) for a class summary over a snapshot query."""
+    return f"""
+SELECT course_id, section_id,
+       count(DISTINCT student_id) AS total_students,
+       min(current_grade) AS lowest_grade,
+       max(current_grade) AS highest_grade,
+       CAST(round(avg(CAST(current_grade AS DECIMAL(28,6))), 1) AS DOUBLE) AS class_average,
+       count(*) FILTER (WHERE current_grade >= 90) AS count_a,
+       count(*) FILTER (WHERE current_grade >= 80 AND current_grade < 90) AS count_b,
+       count(*) FILTER (WHERE current_grade >= 70 AND current_grade < 80) AS count_c,
+       count(*) FILTER (WHERE current_grade >= 60 AND current_grade < 70) AS count_d,
+       count(*) FILTER (WHERE current_grade < 60) AS count_f
+FROM ({snapshot_sql})
+WHERE current_grade IS NOT NULL
+GROUP BY course_id, section_id
+ORDER BY course_id, section_id
+"""
+
+
+DASHBOARD_ROWS_SQL_TEMPLATE = """
+SELECT student_key, student_id, student_name, course_key, course_id, section_key, section_id,
+       week_3_grade AS week_3_grade_check, week_6_grade AS week_6_grade_check, week_9_grade AS week_9_grade_check,
+       current_grade, trend_status,
+       CASE WHEN trend_status IN ('Improving', 'Declining', 'Fluctuating', 'Failing') THEN trend_status
+            ELSE 'Unknown' END AS status_label,
+       total_assignments, completed_assignments, missing_assignments, missing_pct AS missing_assignments_pct,
+       total_school_days, days_absent, attendance_pct,
+       CASE WHEN attendance_pct < 0.65 THEN 'Critical' WHEN attendance_pct < 0.75 THEN 'Warning'
+            WHEN attendance_pct < 0.80 THEN 'Monitor' ELSE 'Good' END AS attendance_status,
+       math_scale_score AS isat_math_score, math_performance_level AS isat_math_level,
+       ela_scale_score AS isat_ela_score, ela_performance_level AS isat_ela_level,
+       CASE WHEN current_grade < 60 THEN 'High' WHEN current_grade < 65 THEN 'Medium'
+            WHEN current_grade < 70 THEN 'Low' ELSE 'None' END AS grade_risk,
+       CASE WHEN missing_pct >= 20 THEN 'High' WHEN missing_pct >= 15 THEN 'Medium' ELSE 'Low' END
+         AS missing_work_risk,
+       CASE WHEN trend_status = 'Failing' THEN 'Critical'
+            WHEN current_grade < 60 OR attendance_pct < 0.65 THEN 'High'
+            WHEN current_grade < 70 OR attendance_pct < 0.75 OR missing_pct >= 20 THEN 'Medium'
+            WHEN trend_status = 'Declining' THEN 'Monitor'
+            ELSE 'On Track' END AS overall_risk_level
+FROM ({snapshot})
+"""
+
+
+def dashboard_sql(snapshot_sql: str, severity_first: bool = False) -> str:
+    """Reference SQL (DuckDB dialect) for the numbered dashboard."""
+    first = (
+        "CASE overall_risk_level WHEN 'Critical' THEN 0 WHEN 'High' THEN 1 WHEN 'Medium' THEN 2 "
+        "WHEN 'Monitor' THEN 3 WHEN 'On Track' THEN 4 ELSE 5 END"
+        if severity_first
+        else "overall_risk_level DESC"
+    )
+    ties = ", ".join(f"{c} NULLS FIRST" for c in DASHBOARD_TIE_BREAKS)
+    rows = DASHBOARD_ROWS_SQL_TEMPLATE.format(snapshot=snapshot_sql)
+    return f"""
+SELECT *, CAST(row_number() OVER (ORDER BY {first}, current_grade NULLS LAST, student_name, {ties}) AS BIGINT)
+         AS row_position
+FROM ({rows})
+"""
+
+
+def _mart_sql():
+    from rollbook.plans.snapshot import STUDENT_SNAPSHOT_SQL, STUDENT_SNAPSHOT_WITH_MISSING_SQL, snapshot_sql
+
+    return (
+        class_summary_sql(STUDENT_SNAPSHOT_SQL),
+        class_summary_sql(snapshot_sql(unique_sections=True)),
+        dashboard_sql(STUDENT_SNAPSHOT_SQL),
+        dashboard_sql(STUDENT_SNAPSHOT_SQL, severity_first=True),
+        dashboard_sql(STUDENT_SNAPSHOT_WITH_MISSING_SQL),
+    )
+
+
+# Reference SQL (DuckDB dialect) for the marts.
+(
+    CLASS_SUMMARY_SQL,
+    CLASS_SUMMARY_UNIQUE_SECTIONS_SQL,
+    STUDENT_DASHBOARD_SQL,
+    STUDENT_DASHBOARD_SEVERITY_ORDER_SQL,
+    DASHBOARD_WITH_MISSING_WORK_SQL,
+) = _mart_sql()

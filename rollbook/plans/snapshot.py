@@ -132,3 +132,58 @@ def student_snapshot(
         "total_school_days", "days_absent", "attendance_pct",
         "math_scale_score", "math_performance_level", "ela_scale_score", "ela_performance_level",
     )
+
+
+def snapshot_sql(include_nulls: bool = False, unique_sections: bool = False) -> str:
+    """Reference SQL (DuckDB dialect) for the snapshot, grouping the long tables."""
+    from rollbook.plans.dimensions import DIM_COURSE_SQL, DIM_SECTION_SQL, DIM_SECTION_UNIQUE_SQL, DIM_STUDENT_SQL
+    from rollbook.plans.long import (
+        ATTENDANCE_LONG_ALL_DAYS_SQL, ATTENDANCE_LONG_SQL, GRADES_LONG_SQL, GRADES_LONG_WITH_MISSING_SQL,
+    )
+
+    grades = GRADES_LONG_WITH_MISSING_SQL if include_nulls else GRADES_LONG_SQL
+    attendance = ATTENDANCE_LONG_ALL_DAYS_SQL if include_nulls else ATTENDANCE_LONG_SQL
+    sections = DIM_SECTION_UNIQUE_SQL if unique_sections else DIM_SECTION_SQL
+    return f"""
+WITH g AS (
+  SELECT student_id, course_id, section_id,
+         count(*) AS total, count(score) AS completed, max(current_grade) AS current_grade,
+         avg(CASE WHEN due_date <= DATE '2026-01-23' THEN score END) AS w3,
+         avg(CASE WHEN due_date <= DATE '2026-02-13' THEN score END) AS w6,
+         avg(CASE WHEN due_date <= DATE '2026-03-06' THEN score END) AS w9
+  FROM ({grades}) GROUP BY student_id, course_id, section_id
+),
+a AS (
+  SELECT student_id, course_id, section_id, count(*) AS days, count(*) FILTER (WHERE is_absent) AS absent
+  FROM ({attendance}) GROUP BY student_id, course_id, section_id
+),
+ds AS ({DIM_STUDENT_SQL}), dc AS ({DIM_COURSE_SQL}), dse AS ({sections})
+SELECT ds.student_key, dc.course_key, dse.section_key, g.student_id, ds.student_name, g.course_id, g.section_id,
+       g.current_grade,
+       CAST(g.total AS BIGINT) AS total_assignments,
+       CAST(g.completed AS BIGINT) AS completed_assignments,
+       CAST(g.total - g.completed AS BIGINT) AS missing_assignments,
+       round(CAST(g.total - g.completed AS DOUBLE) / g.total * 100 * 10, 0) / 10 AS missing_pct,
+       round(g.w3 * 10, 0) / 10 AS week_3_grade,
+       round(g.w6 * 10, 0) / 10 AS week_6_grade,
+       round(g.w9 * 10, 0) / 10 AS week_9_grade,
+       CASE WHEN g.w9 < 60 THEN 'Failing'
+            WHEN g.w3 < g.w6 AND g.w6 < g.w9 THEN 'Improving'
+            WHEN g.w3 > g.w6 AND g.w6 > g.w9 THEN 'Declining'
+            ELSE 'Fluctuating' END AS trend_status,
+       CAST(a.days AS BIGINT) AS total_school_days,
+       CAST(a.absent AS BIGINT) AS days_absent,
+       round((1.0 - CAST(a.absent AS DOUBLE) / a.days) * 1000, 0) / 1000 AS attendance_pct,
+       i.math_scale_score, i.math_performance_level, i.ela_scale_score, i.ela_performance_level
+FROM g
+LEFT JOIN a ON g.student_id = a.student_id AND g.course_id = a.course_id AND g.section_id = a.section_id
+LEFT JOIN ds ON g.student_id = ds.student_id
+LEFT JOIN dc ON g.course_id = dc.course_id
+LEFT JOIN dse ON g.course_id = dse.course_id AND g.section_id = dse.section_id
+LEFT JOIN isat i ON ds.student_name = i.student_name
+"""
+
+
+# Reference SQL (DuckDB dialect) for the two snapshots.
+STUDENT_SNAPSHOT_SQL = snapshot_sql()
+STUDENT_SNAPSHOT_WITH_MISSING_SQL = snapshot_sql(include_nulls=True)

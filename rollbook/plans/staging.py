@@ -53,3 +53,27 @@ def clean_gradebook(gradebook: DataFrame) -> DataFrame:
         *[clean_double(gradebook, c) for c in raw_item_columns(gradebook)],
         clean_double(gradebook, "current_grade"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the staged tables, over the source tables
+# registered as views under their own names. Tests compare the models with it.
+STAGE_ATTENDANCE_SQL = """
+SELECT student_id, student_name, course_id, section_id,
+       COLUMNS(* EXCLUDE (student_id, student_name, course_id, section_id))
+FROM attendance
+"""
+
+STAGE_GRADEBOOK_SQL = """
+SELECT student_id, student_name, course_id, section_id, teacher AS teacher_name,
+       CASE WHEN isnan(current_grade) THEN NULL ELSE current_grade END AS current_grade,
+       CASE WHEN isnan(COLUMNS(* EXCLUDE (student_id, student_name, course_id, section_id, teacher, current_grade)))
+            THEN NULL
+            ELSE COLUMNS(* EXCLUDE (student_id, student_name, course_id, section_id, teacher, current_grade)) END
+FROM gradebook
+"""
+
+STAGE_ISAT_SQL = """
+SELECT eduid, student_name, course_id, section_id,
+       math_scale_score, math_performance_level, ela_scale_score, ela_performance_level
+FROM isat
+"""

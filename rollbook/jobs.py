@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.plans import long, marts, staging
+from rollbook.plans import audits, long, marts, reports, staging
 from rollbook.plans.warehouse import Warehouse
-from rollbook.sources.tables import read_school_tables, read_table
+from rollbook.session import new_output_dir
+from rollbook.sources.tables import SOURCE_TABLES, read_school_tables, read_table
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -112,3 +113,135 @@ def dashboard_with_missing_work(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_dashboard_json(spark: SparkSession, folder: str) -> DataFrame:
     return marts.dashboard_json(warehouse(spark, folder).dashboard())
+
+
+# Reports
+def trend_counts_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.trend_counts_by_class(warehouse(spark, folder).snapshot())
+
+
+def risk_counts_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.risk_counts_by_class(warehouse(spark, folder).dashboard_rows())
+
+
+def attendance_band_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.attendance_band_counts(warehouse(spark, folder).dashboard_rows())
+
+
+def absence_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.absence_by_weekday(attendance_long(spark, folder))
+
+
+def daily_absence_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_absence_rate(attendance_long(spark, folder))
+
+
+def weekly_absence_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.weekly_absence_rate(attendance_long(spark, folder))
+
+
+def item_completion(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.item_completion(grades_long_with_missing(spark, folder))
+
+
+def item_score_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.item_score_histogram(grades_long(spark, folder))
+
+
+def teacher_grade_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.teacher_grade_summary(read_table(spark, folder, "gradebook"))
+
+
+def proficiency_by_course(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.proficiency_by_course(read_table(spark, folder, "isat"))
+
+
+def grade_by_state_level(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.grade_by_state_level(warehouse(spark, folder).snapshot())
+
+
+def student_course_load(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.student_course_load(read_table(spark, folder, "gradebook"))
+
+
+def missing_work_list(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.missing_work_list(grades_long_with_missing(spark, folder))
+
+
+def lowest_grades_per_class(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.lowest_grades_per_class(warehouse(spark, folder).snapshot())
+
+
+def absence_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.absence_streaks(stage_attendance(spark, folder))
+
+
+def attendance_grade_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.attendance_grade_correlation(warehouse(spark, folder).snapshot())
+
+
+def cohort_by_subject_level(spark: SparkSession, folder: str) -> DataFrame:
+    wh = warehouse(spark, folder)
+    return reports.cohort_by_subject_level(wh.snapshot(), wh.dim_course)
+
+
+def checkpoint_gain_by_course(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.checkpoint_gain_by_course(warehouse(spark, folder).snapshot())
+
+
+def class_median_grade(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.class_median_grade(read_table(spark, folder, "gradebook"))
+
+
+def approx_grade_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_grade_quantiles(read_table(spark, folder, "gradebook"))
+
+
+def approx_students_per_course(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_students_per_course(read_table(spark, folder, "attendance"), read_table(spark, folder, "gradebook"))
+
+
+def attendance_mark_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.attendance_mark_profile(stage_attendance(spark, folder))
+
+
+# Audits
+def recompute_current_grade(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.recompute_current_grade(read_table(spark, folder, "gradebook"))
+
+
+def current_grade_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.current_grade_audit(read_table(spark, folder, "gradebook"))
+
+
+def gradebook_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    clean = new_output_dir(spark, "gradebook_clean")
+    return audits.gradebook_quarantine(read_table(spark, folder, "gradebook"), clean)
+
+
+def isat_level_check(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.isat_level_check(read_table(spark, folder, "isat"))
+
+
+def exact_duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.exact_duplicate_summary({name: read_table(spark, folder, name) for name in SOURCE_TABLES})
+
+
+def duplicate_name_report(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_name_report(read_table(spark, folder, "gradebook"))
+
+
+def duplicate_eduid_report(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_eduid_report(read_table(spark, folder, "isat"))
+
+
+def unmatched_state_records(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.unmatched_state_records(read_table(spark, folder, "isat"), read_table(spark, folder, "gradebook"))
+
+
+def orphan_enrollments(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.orphan_enrollments(read_table(spark, folder, "attendance"), read_table(spark, folder, "gradebook"))
+
+
+def section_teacher_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.section_teacher_conflicts(read_table(spark, folder, "gradebook"))

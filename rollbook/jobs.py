@@ -9,8 +9,9 @@ checkpoint folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollbook.plans import audits, long, marts, reports, staging
+from rollbook.plans import audits, extract, layouts, long, marts, publish, reports, serving, staging
 from rollbook.plans.warehouse import Warehouse
 from rollbook.session import new_output_dir
 from rollbook.sources.tables import SOURCE_TABLES, read_school_tables, read_table
@@ -245,3 +246,114 @@ def orphan_enrollments(spark: SparkSession, folder: str) -> DataFrame:
 
 def section_teacher_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return audits.section_teacher_conflicts(read_table(spark, folder, "gradebook"))
+
+
+# Landing from stored page responses
+def _land(spark: SparkSession, folder: str, endpoint: str, filters=None) -> DataFrame:
+    schema = read_table(spark, folder, endpoint).schema
+    path = new_output_dir(spark, f"raw_{endpoint}")
+    report = extract.land_source(read_table(spark, folder, "api_pages"), endpoint, schema, path, filters)
+    return spark.read.parquet(report.path)
+
+
+def extract_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    return _land(spark, folder, "attendance")
+
+
+def extract_gradebook(spark: SparkSession, folder: str) -> DataFrame:
+    return _land(spark, folder, "gradebook")
+
+
+def extract_isat(spark: SparkSession, folder: str) -> DataFrame:
+    return _land(spark, folder, "isat")
+
+
+def extract_gradebook_filtered(spark: SparkSession, folder: str) -> DataFrame:
+    return _land(spark, folder, "gradebook", {"course_id": "VRT-MATH-9"})
+
+
+def page_fetch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.page_fetch_audit(read_table(spark, folder, "api_pages"))
+
+
+# Serving
+def attendance_filtered(spark: SparkSession, folder: str) -> DataFrame:
+    return serving.attendance_page(read_table(spark, folder, "attendance"), course_id="VRT-MATH-9", limit=1000, offset=500)
+
+
+def gradebook_filtered(spark: SparkSession, folder: str) -> DataFrame:
+    gradebook = staging.clean_gradebook(read_table(spark, folder, "gradebook"))
+    return serving.gradebook_page(gradebook, course_id="VRT-MATH-9", limit=1000, offset=2000)
+
+
+def isat_filtered(spark: SparkSession, folder: str) -> DataFrame:
+    return serving.isat_page(read_table(spark, folder, "isat"), course_id="VRT-MATH-9", math_level="Advanced", limit=100, offset=0)
+
+
+def _first_student_of(gradebook: DataFrame, course_id: str):
+    return gradebook.filter(F.col("course_id") == course_id).agg(F.min("student_id")).first()[0]
+
+
+def attendance_by_student(spark: SparkSession, folder: str) -> DataFrame:
+    student = _first_student_of(read_table(spark, folder, "gradebook"), "VRT-MATH-9")
+    return serving.rows_of_student(read_table(spark, folder, "attendance"), student)
+
+
+def gradebook_by_student(spark: SparkSession, folder: str) -> DataFrame:
+    gradebook = read_table(spark, folder, "gradebook")
+    student = _first_student_of(gradebook, "VRT-MATH-9")
+    return serving.rows_of_student(staging.clean_gradebook(gradebook), student)
+
+
+def isat_by_eduid(spark: SparkSession, folder: str) -> DataFrame:
+    isat = read_table(spark, folder, "isat")
+    busiest = isat.groupBy("eduid").count().orderBy(F.desc("count"), F.asc("eduid")).first()["eduid"]
+    return serving.rows_of_state_id(isat, busiest)
+
+
+def serve_gradebook_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return serving.page_envelopes(staging.clean_gradebook(read_table(spark, folder, "gradebook")), 500)
+
+
+# Layouts
+def pivot_attendance_wide(spark: SparkSession, folder: str) -> DataFrame:
+    return layouts.attendance_wide(attendance_long(spark, folder))
+
+
+def pivot_gradebook_wide(spark: SparkSession, folder: str) -> DataFrame:
+    stg = staging.stage_gradebook(read_table(spark, folder, "gradebook"))
+    return layouts.gradebook_wide(long.grades_long(stg, include_nulls=True), staging.staged_item_columns(stg))
+
+
+# Publishing
+def sink_create_only(spark: SparkSession, folder: str) -> DataFrame:
+    path = new_output_dir(spark, "published") + "/mart_class_summary"
+    return publish.publish_class_summary(class_summary(spark, folder), path)
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_output_dir(spark, "warehouse")
+    return publish.build_report(spark, publish.build_warehouse(warehouse(spark, folder), root))
+
+
+AT_RISK_BY_SUBJECT_SQL = """
+SELECT c.subject, c.grade_level, count(*) AS enrollments,
+       count_if(d.overall_risk_level IN ('Critical', 'High')) AS at_risk,
+       avg(d.attendance_pct) AS mean_attendance
+FROM mart_student_dashboard d JOIN dim_course c ON d.course_key = c.course_key
+GROUP BY c.subject, c.grade_level
+"""
+
+
+def ad_hoc_sql(spark: SparkSession, folder: str, statement: str = AT_RISK_BY_SUBJECT_SQL) -> DataFrame:
+    """Run a Spark SQL statement over the warehouse layers registered as views
+    (here: enrollments at high or critical risk per subject and grade level)."""
+    wh = warehouse(spark, folder)
+    publish.register_views(wh, {
+        "dim_student": wh.dim_student,
+        "dim_course": wh.dim_course,
+        "dim_section": wh.dim_section,
+        "fct_student_snapshot": wh.snapshot(),
+        "mart_student_dashboard": wh.dashboard_rows(),
+    })
+    return publish.run_sql(spark, statement)

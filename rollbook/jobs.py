@@ -357,3 +357,43 @@ def ad_hoc_sql(spark: SparkSession, folder: str, statement: str = AT_RISK_BY_SUB
         "mart_student_dashboard": wh.dashboard_rows(),
     })
     return publish.run_sql(spark, statement)
+
+
+# Streaming over stored page responses
+def _stream_paths(spark: SparkSession, label: str):
+    from rollbook.streaming.pages import StreamPaths
+
+    return StreamPaths(new_output_dir(spark, label))
+
+
+def _page_stream(spark: SparkSession, folder: str):
+    from rollbook.streaming.pages import read_page_stream
+
+    schema = read_table(spark, folder, "api_pages").schema
+    return read_page_stream(spark, folder, schema, "api_pages.parquet")
+
+
+def stream_land_gradebook(spark: SparkSession, folder: str) -> DataFrame:
+    from rollbook.streaming import pages
+
+    paths = _stream_paths(spark, "stream_land_gradebook")
+    schema = read_table(spark, folder, "gradebook").schema
+    pages.land_latest_complete_runs(_page_stream(spark, folder), "gradebook", schema, paths).awaitTermination()
+    return pages.landed_records(spark, paths, schema)
+
+
+def stream_gradebook_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    from rollbook.streaming import pages
+
+    paths = _stream_paths(spark, "stream_gradebook_upsert")
+    schema = read_table(spark, folder, "gradebook").schema
+    pages.upsert_records(_page_stream(spark, folder), "gradebook", schema, paths).awaitTermination()
+    return pages.upserted_records(spark, paths, schema)
+
+
+def stream_fetch_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    from rollbook.streaming import pages
+
+    paths = _stream_paths(spark, "stream_fetch_monitor")
+    pages.monitor_fetches(_page_stream(spark, folder), paths).awaitTermination()
+    return pages.fetch_totals(spark, paths)

@@ -397,3 +397,47 @@ def stream_fetch_monitor(spark: SparkSession, folder: str) -> DataFrame:
     paths = _stream_paths(spark, "stream_fetch_monitor")
     pages.monitor_fetches(_page_stream(spark, folder), paths).awaitTermination()
     return pages.fetch_totals(spark, paths)
+
+
+def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.identity_clusters(read_table(spark, folder, "gradebook"), read_table(spark, folder, "isat"))
+
+
+# Learning
+def early_warning_model(spark: SparkSession, folder: str) -> DataFrame:
+    from rollbook.plans import learning
+
+    wh = warehouse(spark, folder)
+    return learning.early_warning(wh.stg_gradebook, wh.stg_attendance, wh.snapshot(include_nulls=True))
+
+
+def week9_grade_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from rollbook.plans import learning
+
+    wh = warehouse(spark, folder)
+    return learning.week9_forecast(wh.stg_gradebook, wh.stg_attendance)
+
+
+def _extract_run_tables(spark: SparkSession, folder: str, earliest: bool):
+    """The three sources as landed from each source system's earliest or
+    latest stored extract run."""
+    from rollbook.sources.pages import extract_endpoint
+    from rollbook.sources.tables import SchoolTables
+
+    pages = read_table(spark, folder, "api_pages")
+    if earliest:
+        first = pages.groupBy("source_id", "endpoint").agg(F.min("run_id").alias("run_id"))
+        pages = pages.join(first, ["source_id", "endpoint", "run_id"], "left_semi")
+    frames = [extract_endpoint(pages, name, read_table(spark, folder, name).schema) for name in SOURCE_TABLES]
+    return SchoolTables(*frames)
+
+
+def incremental_snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the snapshot built from the first extract run, then refresh it
+    from the newest run, recomputing only enrollments whose inputs changed."""
+    from rollbook.plans import incremental
+
+    stored = incremental.StoredSnapshot(new_output_dir(spark, "snapshot"))
+    incremental.store_snapshot(Warehouse(_extract_run_tables(spark, folder, earliest=True)), stored)
+    incremental.refresh_snapshot(Warehouse(_extract_run_tables(spark, folder, earliest=False)), stored)
+    return incremental.read_snapshot(spark, stored)

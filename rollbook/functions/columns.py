@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -22,36 +20,7 @@ def nan_to_null(c: Column) -> Column:
 def clean_double(df, name: str) -> Column:
     """A double column with NaN as NULL; other types pass through."""
     dtype = df.schema[name].dataType
+    quoted = "`" + name.replace("`", "``") + "`"
     if isinstance(dtype, (DoubleType, FloatType)):
-        return nan_to_null(col(name).cast("double")).alias(name)
+        return F.expr(f"nanvl(CAST({quoted} AS DOUBLE), CAST(NULL AS DOUBLE))").alias(name)
     return col(name)
-
-
-def count_true(conditions: Iterable[Column]) -> Column:
-    """How many of the conditions hold on this row (NULL counts as false)."""
-    terms = [F.when(c, 1).otherwise(0) for c in conditions]
-    if not terms:
-        return F.lit(0)
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
-
-def add_all(values: Iterable[Column]) -> Column:
-    """Sum of the values on this row, treating NULL as 0."""
-    terms = [F.coalesce(v, F.lit(0.0)) for v in values]
-    if not terms:
-        return F.lit(0.0)
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
-
-def any_true(conditions: Iterable[Column]) -> Column:
-    """True when at least one condition holds; NULL counts as false."""
-    out = F.lit(False)
-    for c in conditions:
-        out = out | F.coalesce(c, F.lit(False))
-    return out

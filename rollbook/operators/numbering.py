@@ -5,6 +5,11 @@ range-partitioned on the sort key and sorted within partitions, and the result
 is checkpointed so every later pass sees the same partitions. Each partition's
 row count is then known, and a row's number is the rows of earlier partitions
 plus its position in its own. Only one count per partition reaches the driver.
+
+Small inputs skip that machinery: the rows are counted first, and up to
+``SINGLE_TASK_ROWS`` rows are numbered by one ordered window in a single task,
+which is deterministic because the order is total up to rows equal in every
+column. Beyond that bound the distributed path runs.
 """
 
 from __future__ import annotations
@@ -12,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import col
@@ -21,6 +26,8 @@ from rollbook.session import ensure_checkpoint_dir
 _PART = "__part"
 _MONO = "__mono"
 _BEFORE = "__before"
+# Inputs up to this many rows are numbered in one task.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -30,8 +37,20 @@ class Numbered:
 
 
 def number_rows_with_total(
-    df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None
+    df: DataFrame,
+    order: Sequence[Column],
+    name: str,
+    partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> Numbered:
+    total = df.count()
+    if total <= single_task_rows:
+        numbered = df.select("*", F.row_number().over(Window.orderBy(*order)).cast("long").alias(name))
+        return Numbered(numbered, total)
+    return _number_distributed(df, order, name, partitions)
+
+
+def _number_distributed(df: DataFrame, order: Sequence[Column], name: str, partitions: int | None) -> Numbered:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     if partitions is None:
@@ -61,6 +80,12 @@ def number_rows_with_total(
     return Numbered(numbered, total)
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None) -> DataFrame:
+def number_rows(
+    df: DataFrame,
+    order: Sequence[Column],
+    name: str,
+    partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
+) -> DataFrame:
     """``df`` with ``name`` numbering its rows 1..N by ``order``; ties in any order."""
-    return number_rows_with_total(df, order, name, partitions).frame
+    return number_rows_with_total(df, order, name, partitions, single_task_rows).frame

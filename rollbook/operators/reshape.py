@@ -16,7 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.columns import col, nan_to_null
+from rollbook.functions.columns import col
+from rollbook.functions.sql_text import ident, literal, nan_to_null_sql
 
 _HEADER = "__header"
 _CELL = "__cell"
@@ -25,33 +26,40 @@ _CELL = "__cell"
 def unpivot_cells(
     df: DataFrame,
     ids: Sequence[str],
-    cells: Mapping[str, Mapping[str, Column]],
+    cells: Mapping[str, Mapping[str, object]],
     value_name: str,
     value_type: str,
     header_name: str | None = None,
     keep_nulls: bool = False,
+    attribute_types: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per input row and value column.
 
-    ``cells`` maps each value column to literal attributes of its header. The
-    output holds the ids, the header (when ``header_name`` is given), the
-    attributes and the value cast to ``value_type``; a double NaN becomes NULL.
-    NULL values are dropped unless ``keep_nulls``.
+    ``cells`` maps each value column to the literal attributes of its header
+    (Python values, typed by ``attribute_types``). The output holds the ids,
+    the header (when ``header_name`` is given), the attributes and the value
+    cast to ``value_type``; a double NaN becomes NULL. NULL values are dropped
+    unless ``keep_nulls``.
     """
     if not cells:
         raise ValueError("nothing to unpivot: the table has no value columns")
+    attribute_types = dict(attribute_types or {})
+    names = list(next(iter(cells.values())))
     structs = []
     for header, attributes in cells.items():
-        value = col(header).cast(value_type)
+        value = f"CAST({ident(header)} AS {value_type})"
         if value_type == "double":
-            value = nan_to_null(value)
-        fields = [c.alias(k) for k, c in attributes.items()] + [value.alias(value_name)]
-        structs.append(F.struct(F.lit(header).alias(_HEADER), *fields))
-    long = df.select(*[col(i) for i in ids], F.explode(F.array(*structs)).alias(_CELL))
+            value = nan_to_null_sql(value)
+        fields = [f"'{_HEADER}', {literal(header)}"]
+        fields += [f"'{k}', {literal(attributes[k], attribute_types.get(k))}" for k in names]
+        fields.append(f"'{value_name}', {value}")
+        structs.append(f"named_struct({', '.join(fields)})")
+    cell = F.expr(f"explode(array({', '.join(structs)}))").alias(_CELL)
+    long = df.select(*[col(i) for i in ids], cell)
     if not keep_nulls:
         long = long.filter(F.col(f"{_CELL}.{value_name}").isNotNull())
     header = [F.col(f"{_CELL}.{_HEADER}").alias(header_name)] if header_name else []
-    attributes = [F.col(f"{_CELL}.{k}").alias(k) for k in next(iter(cells.values()))]
+    attributes = [F.col(f"{_CELL}.{k}").alias(k) for k in names]
     return long.select(*[col(i) for i in ids], *header, *attributes, F.col(f"{_CELL}.{value_name}").alias(value_name))
 
 

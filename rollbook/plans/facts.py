@@ -16,6 +16,7 @@ from rollbook.operators.reshape import unpivot_cells
 from rollbook.plans.long import item_headers, school_days
 
 _KEYS = ["student_key", "course_key", "section_key"]
+_KEY_TYPES = {"assignment_key": "BIGINT", "date_key": "BIGINT"}
 
 
 def _with_enrollment_keys(wide: DataFrame, dim_student, dim_course, dim_section) -> DataFrame:
@@ -49,14 +50,11 @@ def fact_grade(
     }
     date_keys = _date_keys(dim_date)
     cells = {
-        h.name: {
-            "assignment_key": F.lit(item_keys.get(h.name)).cast("long"),
-            "date_key": F.lit(date_keys.get(h.due_date)).cast("long"),
-        }
+        h.name: {"assignment_key": item_keys.get(h.name), "date_key": date_keys.get(h.due_date)}
         for h in item_headers(stg_gradebook, test_prefix)
     }
     keyed = _with_enrollment_keys(stg_gradebook, dim_student, dim_course, dim_section)
-    long = unpivot_cells(keyed, _KEYS, cells, "score", "double")
+    long = unpivot_cells(keyed, _KEYS, cells, "score", "double", attribute_types=_KEY_TYPES)
     return long.select(*_KEYS, "assignment_key", "date_key", "score", F.lit(True).alias("is_submitted"))
 
 
@@ -68,9 +66,9 @@ def fact_attendance(
     dim_date: DataFrame,
 ) -> DataFrame:
     date_keys = _date_keys(dim_date)
-    cells = {name: {"date_key": F.lit(date_keys.get(day)).cast("long")} for name, day in school_days(stg_attendance).items()}
+    cells = {name: {"date_key": date_keys.get(day)} for name, day in school_days(stg_attendance).items()}
     keyed = _with_enrollment_keys(stg_attendance, dim_student, dim_course, dim_section)
-    long = unpivot_cells(keyed, _KEYS, cells, "attendance_status", "string")
+    long = unpivot_cells(keyed, _KEYS, cells, "attendance_status", "string", attribute_types=_KEY_TYPES)
     return long.select(
         *_KEYS, "date_key", "attendance_status", (F.col("attendance_status") == "Absent").alias("is_absent")
     )

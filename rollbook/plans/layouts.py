@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.config import SHEET_IDS
-from rollbook.functions.columns import add_all, col, count_true
+from rollbook.functions.columns import col
+from rollbook.functions.sql_text import count_where, ident, sum_of
 from rollbook.functions.headers import day_header
 from rollbook.functions.rounding import round_half_up
 from rollbook.operators.reshape import pivot_wide
@@ -30,7 +31,6 @@ def gradebook_wide(grades_long_all: DataFrame, item_order: list[str]) -> DataFra
     the mean of the row's scores to one place."""
     keys = list(SHEET_IDS) + ["teacher_name"]
     wide = pivot_wide(grades_long_all, keys, "assignment_name", "score", item_order)
-    cells = [col(c) for c in item_order]
-    n = count_true(c.isNotNull() for c in cells)
-    grade = round_half_up(F.when(n > 0, add_all(cells) / n), 1)
-    return wide.select(*[col(c) for c in keys], *cells, grade.alias("current_grade"))
+    n = count_where(f"{ident(c)} IS NOT NULL" for c in item_order)
+    grade = round_half_up(F.when(n > 0, sum_of(ident(c) for c in item_order) / n), 1)
+    return wide.select(*[col(c) for c in keys], *[col(c) for c in item_order], grade.alias("current_grade"))

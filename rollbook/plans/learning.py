@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.config import ENROLLMENT_KEYS, Term
-from rollbook.functions.columns import add_all, col, count_true
+from rollbook.functions.sql_text import count_where, ident, sum_of
 from rollbook.plans.long import item_headers, school_days
 
 HELD_OUT_BUCKETS = 5  # one bucket in five is held out
@@ -36,15 +36,15 @@ def progress_features(stg_gradebook: DataFrame, stg_attendance: DataFrame, cutof
     due = [h for h in item_headers(stg_gradebook) if h.due_date is not None and h.due_date <= cutoff]
     grades = stg_gradebook.select(
         *ENROLLMENT_KEYS,
-        add_all(col(h.name) for h in due).alias("s"),
-        count_true(col(h.name).isNotNull() for h in due).alias("n"),
+        sum_of(ident(h.name) for h in due).alias("s"),
+        count_where(f"{ident(h.name)} IS NOT NULL" for h in due).alias("n"),
         F.lit(len(due)).alias("cells"),
     ).groupBy(*ENROLLMENT_KEYS).agg(F.sum("s").alias("s"), F.sum("n").alias("n"), F.sum("cells").alias("cells"))
     days = [name for name, day in school_days(stg_attendance).items() if day <= cutoff]
     attendance = stg_attendance.select(
         *ENROLLMENT_KEYS,
-        count_true(col(d).isNotNull() for d in days).alias("marked"),
-        count_true(col(d) == "Absent" for d in days).alias("absent"),
+        count_where(f"{ident(d)} IS NOT NULL" for d in days).alias("marked"),
+        count_where(f"{ident(d)} = 'Absent'" for d in days).alias("absent"),
     ).groupBy(*ENROLLMENT_KEYS).agg(F.sum("marked").alias("marked"), F.sum("absent").alias("absent"))
     joined = grades.join(attendance, list(ENROLLMENT_KEYS), "left")
     return joined.select(

@@ -33,12 +33,11 @@ def school_days(stg_attendance: DataFrame) -> dict[str, object]:
     return {c: parse_day_header(c) for c in day_columns(stg_attendance)}
 
 
+ITEM_ATTRIBUTE_TYPES = {"assignment_type": "STRING", "assignment_number": "INT", "due_date": "DATE"}
+
+
 def _item_literals(h: ItemHeader) -> dict:
-    return {
-        "assignment_type": F.lit(h.assignment_type),
-        "assignment_number": F.lit(h.assignment_number).cast("int"),
-        "due_date": F.lit(h.due_date).cast("date"),
-    }
+    return {"assignment_type": h.assignment_type, "assignment_number": h.assignment_number, "due_date": h.due_date}
 
 
 def grades_long(stg_gradebook: DataFrame, include_nulls: bool = False, test_prefix: str = "test") -> DataFrame:
@@ -46,7 +45,8 @@ def grades_long(stg_gradebook: DataFrame, include_nulls: bool = False, test_pref
     cells = {h.name: _item_literals(h) for h in headers}
     ids = list(STAGED_GRADEBOOK_IDS) + ["current_grade"]
     long = unpivot_cells(
-        stg_gradebook, ids, cells, "score", "double", header_name="assignment_name", keep_nulls=include_nulls
+        stg_gradebook, ids, cells, "score", "double", header_name="assignment_name", keep_nulls=include_nulls,
+        attribute_types=ITEM_ATTRIBUTE_TYPES,
     )
     return long.select(
         *ids,
@@ -61,8 +61,10 @@ def grades_long(stg_gradebook: DataFrame, include_nulls: bool = False, test_pref
 
 def attendance_long(stg_attendance: DataFrame, include_nulls: bool = False) -> DataFrame:
     days = school_days(stg_attendance)
-    cells = {name: {"school_date": F.lit(day).cast("date")} for name, day in days.items()}
-    long = unpivot_cells(stg_attendance, SHEET_IDS, cells, "mark", "string", keep_nulls=include_nulls)
+    cells = {name: {"school_date": day} for name, day in days.items()}
+    long = unpivot_cells(
+        stg_attendance, SHEET_IDS, cells, "mark", "string", keep_nulls=include_nulls, attribute_types={"school_date": "DATE"}
+    )
     mark = F.col("mark")
     status = F.when(mark.isNull() | (mark == ""), "Present").otherwise(mark) if include_nulls else mark
     return long.select(

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rollbook.config import ENROLLMENT_KEYS
 from rollbook.functions import calendar
-from rollbook.functions.columns import col, nan_to_null
+from rollbook.functions.columns import nan_to_null
+from rollbook.functions.sql_text import ident, literal
 from rollbook.plans.long import school_days
 
 
@@ -186,14 +187,12 @@ def absence_streaks(stg_attendance: DataFrame) -> DataFrame:
     days = sorted(school_days(stg_attendance).items(), key=lambda kv: kv[1])
     # 2 = absent, 1 = another mark, 0 = no mark.
     codes = [
-        F.max(F.when(col(name) == "Absent", 2).when(col(name).isNotNull(), 1).otherwise(0)).alias(f"d{i}")
+        F.expr(f"max(CASE WHEN {ident(name)} = 'Absent' THEN 2 WHEN {ident(name)} IS NOT NULL THEN 1 ELSE 0 END)").alias(f"d{i}")
         for i, (name, _) in enumerate(days)
     ]
     merged = stg_attendance.groupBy(*ENROLLMENT_KEYS).agg(*codes)
-    series = F.filter(
-        F.array(*[F.struct(F.lit(day).alias("day"), F.col(f"d{i}").alias("code")) for i, (_, day) in enumerate(days)]),
-        lambda x: x["code"] > 0,
-    )
+    pairs = ", ".join(f"named_struct('day', {literal(day)}, 'code', d{i})" for i, (_, day) in enumerate(days))
+    series = F.filter(F.expr(f"array({pairs})"), lambda x: x["code"] > 0)
     start = F.struct(
         F.lit(0).alias("run"), F.lit(None).cast("date").alias("run_start"),
         F.lit(0).alias("best"), F.lit(None).cast("date").alias("best_start"),
@@ -283,7 +282,7 @@ def attendance_mark_profile(stg_attendance: DataFrame) -> DataFrame:
     row, so one aggregation gives both counts.
     """
     days = list(school_days(stg_attendance))
-    marks = F.array(*[col(d) for d in days])
+    marks = F.expr(f"array({', '.join(ident(d) for d in days)})")
     per_row = stg_attendance.select(marks.alias("marks")).select(
         "marks", F.explode(F.array_distinct("marks")).alias("mark")
     )

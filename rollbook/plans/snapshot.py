@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from rollbook.config import ENROLLMENT_KEYS, Settings, DEFAULT
 from rollbook.functions import rules
-from rollbook.functions.columns import add_all, col, count_true
+from rollbook.functions.columns import col
+from rollbook.functions.sql_text import count_where, ident, sum_of
 from rollbook.functions.rounding import round_half_up
 from rollbook.plans.long import item_headers, school_days
 
@@ -36,7 +37,7 @@ def grade_groups(stg_gradebook: DataFrame, settings: Settings = DEFAULT, include
     scores of items due on or before its cutoff.
     """
     headers = item_headers(stg_gradebook, settings.test_prefix)
-    scored = count_true(col(h.name).isNotNull() for h in headers)
+    scored = count_where(f"{ident(h.name)} IS NOT NULL" for h in headers)
     row_measures = [col(c) for c in ENROLLMENT_KEYS] + [
         scored.alias("scored"),
         F.lit(len(headers)).alias("cells"),
@@ -44,8 +45,8 @@ def grade_groups(stg_gradebook: DataFrame, settings: Settings = DEFAULT, include
     ]
     for i, cp in enumerate(settings.term.checkpoints):
         due = [h for h in headers if h.due_date is not None and h.due_date <= cp.cutoff]
-        row_measures.append(add_all(col(h.name) for h in due).alias(f"sum{i}"))
-        row_measures.append(count_true(col(h.name).isNotNull() for h in due).alias(f"n{i}"))
+        row_measures.append(sum_of(ident(h.name) for h in due).alias(f"sum{i}"))
+        row_measures.append(count_where(f"{ident(h.name)} IS NOT NULL" for h in due).alias(f"n{i}"))
     rows = stg_gradebook.select(*row_measures)
     if include_nulls:
         total, grade = F.sum("cells"), F.max("current_grade")
@@ -76,8 +77,8 @@ def attendance_groups(stg_attendance: DataFrame, include_nulls: bool = False) ->
     (every day with ``include_nulls``); only the exact mark 'Absent' is absent.
     """
     days = list(school_days(stg_attendance))
-    recorded = F.lit(len(days)) if include_nulls else count_true(col(d).isNotNull() for d in days)
-    absent = count_true(col(d) == "Absent" for d in days)
+    recorded = F.lit(len(days)) if include_nulls else count_where(f"{ident(d)} IS NOT NULL" for d in days)
+    absent = count_where(f"{ident(d)} = 'Absent'" for d in days)
     rows = stg_attendance.select(*ENROLLMENT_KEYS, recorded.alias("recorded"), absent.alias("absent"))
     groups = rows.groupBy(*ENROLLMENT_KEYS).agg(
         F.sum("recorded").cast("long").alias("total_school_days"),

@@ -6,7 +6,8 @@ is checkpointed so every later pass sees the same partitions. Each partition's
 row count is then known, and a row's number is the rows of earlier partitions
 plus its position in its own. Only one count per partition reaches the driver.
 
-Small inputs skip that machinery: the rows are counted first, and up to
+The input is checkpointed once first, so it is computed once however many
+passes follow. Small inputs then skip the range partitioning: up to
 ``SINGLE_TASK_ROWS`` rows are numbered by one ordered window in a single task,
 which is deterministic because the order is total up to rows equal in every
 column. Beyond that bound the distributed path runs.
@@ -43,11 +44,13 @@ def number_rows_with_total(
     partitions: int | None = None,
     single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> Numbered:
-    total = df.count()
+    ensure_checkpoint_dir(df.sparkSession)
+    staged = df.checkpoint(eager=True)
+    total = staged.count()
     if total <= single_task_rows:
-        numbered = df.select("*", F.row_number().over(Window.orderBy(*order)).cast("long").alias(name))
+        numbered = staged.select("*", F.row_number().over(Window.orderBy(*order)).cast("long").alias(name))
         return Numbered(numbered, total)
-    return _number_distributed(df, order, name, partitions)
+    return _number_distributed(staged, order, name, partitions)
 
 
 def _number_distributed(df: DataFrame, order: Sequence[Column], name: str, partitions: int | None) -> Numbered:

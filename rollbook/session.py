@@ -14,11 +14,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "rollbook") -> SparkSession:
-    """A session configured the way the warehouse jobs expect."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "rollbook", driver_memory: str = "8g"
+) -> SparkSession:
+    """A session configured the way the warehouse jobs expect. In local mode
+    the driver's heap is the executors' heap too."""
     spark = (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -336,6 +336,7 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return publish.build_report(spark, publish.build_warehouse(warehouse(spark, folder), root))
 
 
+# Spark SQL, run over the registered warehouse views.
 AT_RISK_BY_SUBJECT_SQL = """
 SELECT c.subject, c.grade_level, count(*) AS enrollments,
        count_if(d.overall_risk_level IN ('Critical', 'High')) AS at_risk,
@@ -441,3 +442,22 @@ def incremental_snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
     incremental.store_snapshot(Warehouse(_extract_run_tables(spark, folder, earliest=True)), stored)
     incremental.refresh_snapshot(Warehouse(_extract_run_tables(spark, folder, earliest=False)), stored)
     return incremental.read_snapshot(spark, stored)
+
+
+def _at_risk_by_subject_reference_sql() -> str:
+    from rollbook.plans.dimensions import DIM_COURSE_SQL
+    from rollbook.plans.marts import DASHBOARD_ROWS_SQL_TEMPLATE
+    from rollbook.plans.snapshot import STUDENT_SNAPSHOT_SQL
+
+    rows = DASHBOARD_ROWS_SQL_TEMPLATE.format(snapshot=STUDENT_SNAPSHOT_SQL)
+    return f"""
+SELECT c.subject, c.grade_level, count(*) AS enrollments,
+       count(*) FILTER (WHERE d.overall_risk_level IN ('Critical', 'High')) AS at_risk,
+       avg(d.attendance_pct) AS mean_attendance
+FROM ({rows}) d JOIN ({DIM_COURSE_SQL}) c ON d.course_key = c.course_key
+GROUP BY c.subject, c.grade_level
+"""
+
+
+# Reference SQL (DuckDB dialect) for the ad hoc statement above.
+AT_RISK_BY_SUBJECT_REFERENCE_SQL = _at_risk_by_subject_reference_sql()

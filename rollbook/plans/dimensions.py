@@ -8,8 +8,6 @@ the number of columns and calendar days.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -109,18 +107,15 @@ def dim_assignment(stg_gradebook: DataFrame, test_prefix: str = "test") -> DataF
     )
 
 
-def calendar_rows(term: Term) -> list:
-    days = (term.last_day - term.first_day).days + 1
-    return [(term.first_day + timedelta(days=i),) for i in range(days)]
-
-
 def dim_date(spark: SparkSession, term: Term = Term()) -> DataFrame:
     """One row per calendar day of the term; the key counts days from its start."""
     checkpoint_name = None
     for cp in term.checkpoints:
         cond = F.col("full_date") == F.lit(cp.cutoff)
         checkpoint_name = F.when(cond, cp.name) if checkpoint_name is None else checkpoint_name.when(cond, cp.name)
-    days = spark.createDataFrame(calendar_rows(term), "full_date date")
+    days = spark.range(1).select(
+        F.explode(F.sequence(F.lit(term.first_day), F.lit(term.last_day))).alias("full_date")
+    )
     d = F.col("full_date")
     return days.select(
         (F.datediff(d, F.lit(term.first_day)) + 1).cast("long").alias("date_key"),

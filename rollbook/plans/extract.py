@@ -57,3 +57,25 @@ def page_fetch_audit(api_pages: DataFrame) -> DataFrame:
         *PAGE_KEYS, "total", "record_count", "fetches", "failures", "first_fetched_at",
         conflicting.alias("conflicting"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the page audit.
+PAGE_FETCH_AUDIT_SQL = """
+WITH f AS (
+  SELECT source_id, endpoint, run_id, page_offset, fetched_at, status_code,
+         CASE WHEN status_code = 200 THEN CAST(json_extract(body, '$.total') AS BIGINT) END AS total,
+         CASE WHEN status_code = 200 THEN CAST(json_array_length(body, '$.data') AS BIGINT) END AS records,
+         CASE WHEN status_code = 200 THEN sha256(body) END AS digest
+  FROM api_pages
+),
+p AS (
+  SELECT source_id, endpoint, run_id, page_offset, max(total) AS total, max(records) AS record_count,
+         count(*) AS fetches, count(*) FILTER (WHERE status_code <> 200) AS failures,
+         min(fetched_at) AS first_fetched_at, count(DISTINCT digest) AS bodies
+  FROM f GROUP BY source_id, endpoint, run_id, page_offset
+),
+r AS (SELECT source_id, endpoint, run_id, count(DISTINCT total) AS run_totals FROM p GROUP BY ALL)
+SELECT p.source_id, p.endpoint, p.run_id, p.page_offset, p.total, p.record_count, p.fetches, p.failures,
+       p.first_fetched_at, (p.bodies > 1 OR (p.total IS NOT NULL AND r.run_totals > 1)) AS conflicting
+FROM p JOIN r USING (source_id, endpoint, run_id)
+"""

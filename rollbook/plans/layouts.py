@@ -34,3 +34,19 @@ def gradebook_wide(grades_long_all: DataFrame, item_order: list[str]) -> DataFra
     n = count_where(f"{ident(c)} IS NOT NULL" for c in item_order)
     grade = round_half_up(F.when(n > 0, sum_of(ident(c) for c in item_order) / n), 1)
     return wide.select(*[col(c) for c in keys], *[col(c) for c in item_order], grade.alias("current_grade"))
+
+
+def _attendance_wide_sql() -> str:
+    from rollbook.plans.long import ATTENDANCE_LONG_SQL
+
+    return f"""
+PIVOT (
+  SELECT student_id, student_name, course_id, section_id,
+         'day_' || strftime(school_date, '%Y_%m_%d') AS day, attendance_status
+  FROM ({ATTENDANCE_LONG_SQL})
+) ON day USING max(attendance_status) GROUP BY student_id, student_name, course_id, section_id
+"""
+
+
+# Reference SQL (DuckDB dialect) for the attendance layout.
+ATTENDANCE_WIDE_SQL = _attendance_wide_sql()

@@ -69,3 +69,28 @@ def page_envelopes(table: DataFrame, page_size: int = 500) -> DataFrame:
         F.lit("]}"),
     )
     return pages.select("page_offset", body.alias("body"))
+
+
+_FIRST_VRT_STUDENT = "(SELECT min(student_id) FROM gradebook WHERE course_id = 'VRT-MATH-9')"
+_GRADEBOOK_VALUES = "COLUMNS(* EXCLUDE (student_id, student_name, course_id, section_id, teacher))"
+_ISAT_ORDER = ", ".join(
+    f"{c} NULLS FIRST"
+    for c in ("eduid", "student_name", "course_id", "section_id", "math_scale_score", "math_performance_level",
+              "ela_scale_score", "ela_performance_level")
+)
+
+# Reference SQL (DuckDB dialect) for the lookups and the state-test page, by query name.
+SERVING_SQL = {
+    "attendance_by_student": f"SELECT * FROM attendance WHERE student_id = {_FIRST_VRT_STUDENT}",
+    "gradebook_by_student": f"""
+SELECT student_id, student_name, course_id, section_id, teacher,
+       CASE WHEN isnan({_GRADEBOOK_VALUES}) THEN NULL ELSE {_GRADEBOOK_VALUES} END
+FROM gradebook WHERE student_id = {_FIRST_VRT_STUDENT}""",
+    "isat_by_eduid": """
+SELECT * FROM isat
+WHERE eduid = (SELECT eduid FROM isat GROUP BY eduid ORDER BY count(*) DESC, eduid LIMIT 1)""",
+    "isat_filtered": f"""
+WITH m AS (SELECT * FROM isat WHERE course_id = 'VRT-MATH-9' AND math_performance_level = 'Advanced'),
+n AS (SELECT CAST(row_number() OVER (ORDER BY {_ISAT_ORDER}) AS BIGINT) AS page_position, * FROM m)
+SELECT (SELECT count(*) FROM m) AS total, * FROM n WHERE page_position BETWEEN 1 AND 100""",
+}

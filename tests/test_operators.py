@@ -103,3 +103,13 @@ def test_trend_uses_unrounded_means(spark):
     df = spark.createDataFrame([(70.0, 65.0, 59.96), (50.0, 55.0, 60.0), (80.0, 75.0, 70.0), (None, 1.0, 90.0)], "a double, b double, c double")
     got = [r[0] for r in df.select(rules.trend_status(F.col("a"), F.col("b"), F.col("c"))).collect()]
     assert got == ["Failing", "Improving", "Declining", "Fluctuating"]
+
+
+def test_calendar_matches_reference_sql(spark):
+    import duckdb
+
+    from rollbook.plans.dimensions import DIM_DATE_SQL, dim_date
+
+    got = sorted(tuple(r) for r in dim_date(spark).collect())
+    assert len(got) == 83
+    assert got == sorted(tuple(r) for r in duckdb.sql(DIM_DATE_SQL).fetchall())

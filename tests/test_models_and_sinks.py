@@ -108,3 +108,14 @@ def test_incremental_refresh_equals_rebuild(spark):
     rebuilt = current.snapshot()
     assert refreshed.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(refreshed).isEmpty()
     assert incremental.refresh_snapshot(current, stored) == 0
+
+
+def test_replacing_adds_a_version_and_keeps_the_old_one(spark):
+    from rollbook.sources.sinks import read_current, replace_table
+
+    root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
+    first = replace_table(spark.range(3), root)
+    second = replace_table(spark.range(5), root)
+    assert first.row_count == 3 and second.row_count == 5
+    assert read_current(spark, root).count() == 5
+    assert spark.read.parquet(first.path).count() == 3

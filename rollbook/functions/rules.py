@@ -2,7 +2,7 @@
 
 Every rule is a chain of conditions tried in order; the first true one wins.
 A comparison with NULL is not true, so NULL inputs fall through to the last
-branch, as the published reports expect.
+branch: a student without attendance is in band Good.
 """
 
 from __future__ import annotations

@@ -444,7 +444,7 @@ def incremental_snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.read_snapshot(spark, stored)
 
 
-def _at_risk_by_subject_reference_sql() -> str:
+def _at_risk_by_subject_equivalent_sql() -> str:
     from rollbook.plans.dimensions import DIM_COURSE_SQL
     from rollbook.plans.marts import DASHBOARD_ROWS_SQL_TEMPLATE
     from rollbook.plans.snapshot import STUDENT_SNAPSHOT_SQL
@@ -459,5 +459,5 @@ GROUP BY c.subject, c.grade_level
 """
 
 
-# Reference SQL (DuckDB dialect) for the ad hoc statement above.
-AT_RISK_BY_SUBJECT_REFERENCE_SQL = _at_risk_by_subject_reference_sql()
+# Equivalent SQL (DuckDB dialect) for the ad hoc statement above.
+AT_RISK_BY_SUBJECT_EQUIVALENT_SQL = _at_risk_by_subject_equivalent_sql()

@@ -131,7 +131,7 @@ def dim_date(spark: SparkSession, term: Term = Term()) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the dimensions.
+# Equivalent SQL (DuckDB dialect) for the dimensions.
 DIM_STUDENT_SQL = """
 WITH students AS (SELECT DISTINCT student_id, student_name FROM gradebook),
      state_ids AS (SELECT DISTINCT eduid, student_name FROM isat),

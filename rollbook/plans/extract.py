@@ -59,7 +59,7 @@ def page_fetch_audit(api_pages: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the page audit.
+# Equivalent SQL (DuckDB dialect) for the page audit.
 PAGE_FETCH_AUDIT_SQL = """
 WITH f AS (
   SELECT source_id, endpoint, run_id, page_offset, fetched_at, status_code,

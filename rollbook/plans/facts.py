@@ -113,5 +113,5 @@ FROM isat i LEFT JOIN ds ON i.eduid = ds.eduid
     return grade, attendance, assessment
 
 
-# Reference SQL (DuckDB dialect) for the facts.
+# Equivalent SQL (DuckDB dialect) for the facts.
 FACT_GRADE_SQL, FACT_ATTENDANCE_SQL, FACT_ASSESSMENT_SQL = _facts_sql()

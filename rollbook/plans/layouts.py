@@ -48,5 +48,5 @@ PIVOT (
 """
 
 
-# Reference SQL (DuckDB dialect) for the attendance layout.
+# Equivalent SQL (DuckDB dialect) for the attendance layout.
 ATTENDANCE_WIDE_SQL = _attendance_wide_sql()

@@ -1,8 +1,8 @@
 """Long tables: one row per enrollment row and school day, or per graded item.
 
-By default an empty cell gives no row, which is how the published warehouse
-behaves; ``include_nulls`` keeps every cell, so missing work can be counted
-and unrecorded days become Present.
+By default an empty cell gives no row, so every long row holds a value;
+``include_nulls`` keeps every cell, so missing work can be counted and
+unrecorded days become Present.
 """
 
 from __future__ import annotations
@@ -113,7 +113,7 @@ FROM cells
 """
 
 
-# Reference SQL (DuckDB dialect) for the long tables.
+# Equivalent SQL (DuckDB dialect) for the long tables.
 GRADES_LONG_SQL = _grades_long_sql(False)
 GRADES_LONG_WITH_MISSING_SQL = _grades_long_sql(True)
 ATTENDANCE_LONG_SQL = _attendance_long_sql(False)

@@ -100,7 +100,7 @@ def dashboard_json(dashboard: DataFrame) -> DataFrame:
 
 
 def class_summary_sql(snapshot_sql: str) -> str:
-    """Reference SQL (DuckDB dialect) for a class summary over a snapshot query."""
+    """Equivalent SQL (DuckDB dialect) for a class summary over a snapshot query."""
     return f"""
 SELECT course_id, section_id,
        count(DISTINCT student_id) AS total_students,
@@ -145,7 +145,7 @@ FROM ({snapshot})
 
 
 def dashboard_sql(snapshot_sql: str, severity_first: bool = False) -> str:
-    """Reference SQL (DuckDB dialect) for the numbered dashboard."""
+    """Equivalent SQL (DuckDB dialect) for the numbered dashboard."""
     first = (
         "CASE overall_risk_level WHEN 'Critical' THEN 0 WHEN 'High' THEN 1 WHEN 'Medium' THEN 2 "
         "WHEN 'Monitor' THEN 3 WHEN 'On Track' THEN 4 ELSE 5 END"
@@ -173,7 +173,7 @@ def _mart_sql():
     )
 
 
-# Reference SQL (DuckDB dialect) for the marts.
+# Equivalent SQL (DuckDB dialect) for the marts.
 (
     CLASS_SUMMARY_SQL,
     CLASS_SUMMARY_UNIQUE_SECTIONS_SQL,

@@ -408,5 +408,5 @@ FROM cells GROUP BY mark""",
     }
 
 
-# Reference SQL (DuckDB dialect) for the reports, by report name.
+# Equivalent SQL (DuckDB dialect) for the reports, by report name.
 REPORTS_SQL = _reports_sql()

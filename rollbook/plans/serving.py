@@ -79,7 +79,7 @@ _ISAT_ORDER = ", ".join(
               "ela_scale_score", "ela_performance_level")
 )
 
-# Reference SQL (DuckDB dialect) for the lookups and the state-test page, by query name.
+# Equivalent SQL (DuckDB dialect) for the lookups and the state-test page, by query name.
 SERVING_SQL = {
     "attendance_by_student": f"SELECT * FROM attendance WHERE student_id = {_FIRST_VRT_STUDENT}",
     "gradebook_by_student": f"""

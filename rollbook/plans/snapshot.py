@@ -136,7 +136,7 @@ def student_snapshot(
 
 
 def snapshot_sql(include_nulls: bool = False, unique_sections: bool = False) -> str:
-    """Reference SQL (DuckDB dialect) for the snapshot, grouping the long tables."""
+    """Equivalent SQL (DuckDB dialect) for the snapshot, grouping the long tables."""
     from rollbook.plans.dimensions import DIM_COURSE_SQL, DIM_SECTION_SQL, DIM_SECTION_UNIQUE_SQL, DIM_STUDENT_SQL
     from rollbook.plans.long import (
         ATTENDANCE_LONG_ALL_DAYS_SQL, ATTENDANCE_LONG_SQL, GRADES_LONG_SQL, GRADES_LONG_WITH_MISSING_SQL,
@@ -185,6 +185,6 @@ LEFT JOIN isat i ON ds.student_name = i.student_name
 """
 
 
-# Reference SQL (DuckDB dialect) for the two snapshots.
+# Equivalent SQL (DuckDB dialect) for the two snapshots.
 STUDENT_SNAPSHOT_SQL = snapshot_sql()
 STUDENT_SNAPSHOT_WITH_MISSING_SQL = snapshot_sql(include_nulls=True)

@@ -55,7 +55,7 @@ def clean_gradebook(gradebook: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the staged tables, over the source tables
+# Equivalent SQL (DuckDB dialect) for the staged tables, over the source tables
 # registered as views under their own names. Tests compare the models with it.
 STAGE_ATTENDANCE_SQL = """
 SELECT student_id, student_name, course_id, section_id,

@@ -1,4 +1,4 @@
-"""Warehouse models against reference SQL over the same tables."""
+"""Warehouse models against equivalent SQL over the same tables."""
 
 import pytest
 
@@ -32,6 +32,6 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_model_matches_reference_sql(spark, folder, duck_for, name):
+def test_model_matches_equivalent_sql(spark, folder, duck_for, name):
     job, sql = CASES[name]
     assert_same(job(spark, folder), duck_for(folder), sql)

@@ -105,7 +105,7 @@ def test_trend_uses_unrounded_means(spark):
     assert got == ["Failing", "Improving", "Declining", "Fluctuating"]
 
 
-def test_calendar_matches_reference_sql(spark):
+def test_calendar_matches_equivalent_sql(spark):
     import duckdb
 
     from rollbook.plans.dimensions import DIM_DATE_SQL, dim_date

@@ -119,3 +119,29 @@ def test_replacing_adds_a_version_and_keeps_the_old_one(spark):
     assert first.row_count == 3 and second.row_count == 5
     assert read_current(spark, root).count() == 5
     assert spark.read.parquet(first.path).count() == 3
+
+
+def test_approximate_answers_stay_within_their_bounds(spark):
+    import math
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    approx = {r.course_id: r.students for r in jobs.approx_students_per_course(spark, folder).collect()}
+    ids = read_table(spark, folder, "attendance").select("course_id", "student_id").unionByName(
+        read_table(spark, folder, "gradebook").select("course_id", "student_id")
+    )
+    exact = {r[0]: r[1] for r in ids.groupBy("course_id").agg(F.count_distinct("student_id")).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[c] - n) <= math.ceil(0.05 * n) for c, n in exact.items())
+
+    quartiles = {(r.course_id, r.section_id): r for r in jobs.approx_grade_quantiles(spark, folder).collect()}
+    grades = {}
+    for r in read_table(spark, folder, "gradebook").select("course_id", "section_id", "current_grade").collect():
+        if r.current_grade is not None and not math.isnan(r.current_grade):
+            grades.setdefault((r.course_id, r.section_id), []).append(r.current_grade)
+    for key, values in grades.items():
+        values.sort()
+        n = len(values)
+        assert quartiles[key].n == n
+        for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+            ranks = [i + 1 for i, v in enumerate(values) if v == getattr(quartiles[key], name)]
+            assert ranks and min(abs(r - math.ceil(p * n)) for r in ranks) <= math.ceil(0.01 * n)

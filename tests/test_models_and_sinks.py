@@ -145,3 +145,35 @@ def test_approximate_answers_stay_within_their_bounds(spark):
         for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
             ranks = [i + 1 for i, v in enumerate(values) if v == getattr(quartiles[key], name)]
             assert ranks and min(abs(r - math.ceil(p * n)) for r in ranks) <= math.ceil(0.01 * n)
+
+
+def test_absence_streaks_match_python(spark, folder):
+    from datetime import date
+
+    attendance = read_table(spark, folder, "attendance")
+    days = sorted((c, date(*map(int, c[4:].split("_")))) for c in attendance.columns if c.startswith("day_"))
+    merged = {}
+    for r in attendance.collect():
+        key = (r.student_id, r.course_id, r.section_id)
+        codes = merged.setdefault(key, [0] * len(days))
+        for i, (c, _) in enumerate(days):
+            mark = r[c]
+            code = 2 if mark == "Absent" else (1 if mark is not None else 0)
+            codes[i] = max(codes[i], code)
+    want = {}
+    for key, codes in merged.items():
+        best, best_start, run, run_start = 0, None, 0, None
+        for (_, day), code in zip(days, codes):
+            if code == 0:
+                continue
+            if code == 2:
+                run_start = day if run == 0 else run_start
+                run += 1
+                if run > best:
+                    best, best_start = run, run_start
+            else:
+                run = 0
+        want[key] = (best, best_start)
+    got = {(r.student_id, r.course_id, r.section_id): (r.longest_streak, r.streak_start)
+           for r in jobs.absence_streaks(spark, folder).collect()}
+    assert got == want

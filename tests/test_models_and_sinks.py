@@ -177,3 +177,27 @@ def test_absence_streaks_match_python(spark, folder):
     got = {(r.student_id, r.course_id, r.section_id): (r.longest_streak, r.streak_start)
            for r in jobs.absence_streaks(spark, folder).collect()}
     assert got == want
+
+
+def test_gradebook_pivot_matches_python(spark, folder):
+    import math
+    from decimal import ROUND_HALF_UP, Decimal
+
+    gradebook = read_table(spark, folder, "gradebook")
+    items = [c for c in gradebook.columns if c not in ("student_id", "student_name", "course_id", "section_id", "teacher", "current_grade")]
+    want = {}
+    for r in gradebook.collect():
+        key = (r.student_id, r.student_name, r.course_id, r.section_id, r.teacher)
+        cells = want.setdefault(key, [None] * len(items))
+        for i, c in enumerate(items):
+            v = r[c]
+            if v is not None and not math.isnan(v):
+                cells[i] = v if cells[i] is None else max(cells[i], v)
+    got = {tuple(r[:5]): tuple(r[5:]) for r in jobs.pivot_gradebook_wide(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for key, cells in want.items():
+        present = [v for v in cells if v is not None]
+        mean = None
+        if present:
+            mean = float((Decimal(repr(sum(present) / len(present) * 10)).quantize(Decimal(1), ROUND_HALF_UP)) / 10)
+        assert got[key] == (*cells, mean), key

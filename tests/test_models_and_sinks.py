@@ -201,3 +201,18 @@ def test_gradebook_pivot_matches_python(spark, folder):
         if present:
             mean = float((Decimal(repr(sum(present) / len(present) * 10)).quantize(Decimal(1), ROUND_HALF_UP)) / 10)
         assert got[key] == (*cells, mean), key
+
+
+def test_dashboard_json_round_trips(spark, small_folder):
+    import json
+
+    wh = Warehouse(read_school_tables(spark, small_folder))
+    dashboard = wh.dashboard()
+    rows = {r.row_position: r.asDict() for r in dashboard.collect()}
+    records = marts.dashboard_json(dashboard).collect()
+    assert len(records) == len(rows)
+    for rec in records:
+        parsed = json.loads(rec.record)
+        expected = {k: v for k, v in rows[rec.row_position].items() if k != "row_position"}
+        assert list(parsed) == list(expected)
+        assert parsed == expected

@@ -291,7 +291,10 @@ def isat_filtered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _first_student_of(gradebook: DataFrame, course_id: str):
-    return gradebook.filter(F.col("course_id") == course_id).agg(F.min("student_id")).first()[0]
+    student = gradebook.filter(F.col("course_id") == course_id).agg(F.min("student_id")).first()[0]
+    if student is None:
+        raise LookupError(f"no gradebook rows for course {course_id}")
+    return student
 
 
 def attendance_by_student(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,8 +310,10 @@ def gradebook_by_student(spark: SparkSession, folder: str) -> DataFrame:
 
 def isat_by_eduid(spark: SparkSession, folder: str) -> DataFrame:
     isat = read_table(spark, folder, "isat")
-    busiest = isat.groupBy("eduid").count().orderBy(F.desc("count"), F.asc("eduid")).first()["eduid"]
-    return serving.rows_of_state_id(isat, busiest)
+    busiest = isat.groupBy("eduid").count().orderBy(F.desc("count"), F.asc("eduid")).first()
+    if busiest is None:
+        raise LookupError("the state-test table has no rows")
+    return serving.rows_of_state_id(isat, busiest["eduid"])
 
 
 def serve_gradebook_pages(spark: SparkSession, folder: str) -> DataFrame:

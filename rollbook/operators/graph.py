@@ -1,4 +1,8 @@
-"""Connected components of members linked through shared hubs.
+"""Connected components: of nodes joined by links, and of members sharing hubs.
+
+``link_components`` takes plain links. Every round a node takes the least label
+among its neighbours and then the label of that label, so a chain of n links
+needs about log(n) rounds.
 
 Members (for example student ids and state ids) are linked when they share a
 hub (for example an exactly equal name). Edges run only between a member and
@@ -37,3 +41,25 @@ def hub_components(memberships: DataFrame, member: str = "member", hub: str = "h
         if updated.filter(F.col("next") < F.col("label")).isEmpty():
             return updated.select(F.col("m").alias(member), F.col("next").alias("component"))
         labels = updated.select("m", F.col("next").alias("label"))
+
+
+def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, component)`` for every node of ``links``; ``component`` is the least
+    node of its component. Links may repeat and run either way; NULLs link nothing."""
+    ensure_checkpoint_dir(links.sparkSession)
+    ends = links.select(F.col(a).alias("node"), F.col(b).alias("other")).filter("node <> other")
+    both = ends.union(ends.select("other", "node")).dropDuplicates().checkpoint(eager=True)
+    labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")).checkpoint(eager=True)
+    while True:
+        near = labels.select(F.col("node").alias("other"), F.col("component").alias("near"))
+        offered = both.join(near, "other").groupBy("node").agg(F.min("near").alias("offer"))
+        hooked = labels.join(offered, "node").select(
+            "node", F.col("component").alias("before"), F.least("component", "offer").alias("hook")
+        ).checkpoint(eager=True)
+        jump = hooked.select(F.col("node").alias("hook"), F.col("hook").alias("jump"))
+        labels = hooked.join(jump, "hook").select(
+            "node", "before", F.least("hook", "jump").alias("component")
+        ).checkpoint(eager=True)
+        if labels.filter("component < before").isEmpty():
+            return labels.select("node", "component")
+        labels = labels.select("node", "component")

@@ -53,8 +53,9 @@ def source_targets(sizes: DataFrame, options: MixOptions = MixOptions()) -> Data
 
     Targets share the total by weight. None exceeds ``most_epochs`` times its source;
     the excess is shared among the others by weight until none is above. With the
-    sources ordered by how soon they reach their limit, those at their limit come
-    first, so running sums find them in one pass. The window sees one row per source.
+    sources ordered by how soon they reach their limit, ``level`` is what a weight of 1
+    gets if all sources before are at theirs. It rises while that is so and falls
+    after, so its maximum is the true one. The window sees one row per source.
     """
     weights = F.array(*[F.lit(float(w)) for w in options.weights])
     number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
@@ -69,10 +70,10 @@ def source_targets(sizes: DataFrame, options: MixOptions = MixOptions()) -> Data
     everything = Window.partitionBy(F.lit(0))
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(before), F.lit(0.0))
     levels = limits.withColumn("level", left / F.sum("weight").over(after))
-    free = F.min(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.col("level"))).over(everything)
-    at_limit = F.col("level") * F.col("weight") > F.col("limit")
     return levels.select(
-        "source", "source_size", F.when(at_limit, F.col("limit")).otherwise(F.col("weight") * free).alias("target")
+        "source",
+        "source_size",
+        F.least("limit", F.col("weight") * F.max("level").over(everything)).alias("target"),
     )
 
 

@@ -27,6 +27,8 @@ def shared_targets(sizes, weights=(5, 2, 1), most=3):
 def made_up_rows(seed):
     rng = random.Random(seed)
     rows, scale = [], {"src1": 1, "src10": 30, "é": 2, "Z": 300, None: 5, "a": 3, "void": 0}
+    if seed == 2:  # no source reaches its limit
+        scale = {f"s{i}": 9 for i in range(9)}
     for source, k in scale.items():
         for _ in range(2 + 3 * k):
             words = [f"w{rng.randrange(50)}" for _ in range(rng.randrange(1, 40))] if source != "void" else []

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.bitmap import bitmap, flag_marked
+
 HEAD = 128  # characters in the second step's hash
-BITMAP_BITS = 1 << 26  # a bitmap takes 8 MB at most
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -33,21 +34,8 @@ def text_sha256(text: Column) -> Column:
 
 def _mark_shared(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Clear ``shared`` where no other row still in question has the same ``keys``."""
-    rows = rows.withColumn("bit", F.pmod(F.xxhash64(*keys), F.lit(BITMAP_BITS)))
-    groups = rows.filter("shared").groupBy("bit", *keys).agg(F.count("*").alias("size")).filter("size > 1")
-    bitmap = groups.groupBy(F.bitmap_bucket_number("bit").alias("block")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
-    )
-    is_set = F.expr(
-        "shiftright(cast(conv(hex(substring(bits, cast(bitmap_bit_position(bit) div 8 as int) + 1, 1)), 16, 10) as int),"
-        " cast(bitmap_bit_position(bit) % 8 as int)) & 1 = 1"
-    )
-    return (
-        rows.withColumn("block", F.bitmap_bucket_number("bit"))
-        .join(F.broadcast(bitmap), "block", "left")
-        .withColumn("shared", F.col("shared") & F.coalesce(is_set, F.lit(False)))
-        .drop("block", "bits", "bit")
-    )
+    groups = rows.filter("shared").groupBy(*keys).agg(F.count("*").alias("size")).filter("size > 1")
+    return flag_marked(rows, keys, bitmap(groups, keys), "marked").withColumn("shared", F.expr("shared and marked")).drop("marked")
 
 
 def _refined(documents: DataFrame) -> DataFrame:

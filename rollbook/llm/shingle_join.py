@@ -7,22 +7,22 @@ Fix any order of shingles. If two sets are similar enough, then for every m
 their first ``n - ceil(t n) + m`` shingles have at least m in common. The join
 uses that twice:
 
-1. Each document emits such a prefix in hash order, with m a share of its size.
-   Counting the prefixes' shingles gives each one its frequency and the least
-   document that holds it. A document with fewer than m repeated shingles in its
-   prefix has no partner and is done; most documents end here.
-2. Within the rest, shingles are ordered rare first. Each document then chooses
-   how many matches to ask for: one more match makes its prefix one shingle
-   longer, which costs more list entries to read but leaves fewer candidates to
-   verify. The least estimated cost wins, so documents full of common passages
-   ask for many matches and others for one or two. A pair is a candidate when it
-   shares the smaller of its two numbers of matches.
+1. Each document emits a short prefix in hash order, with m a small share of its
+   size. A document with fewer than m shingles there that other documents have too
+   has no partner and is done; most documents end here.
+2. The others emit a longer prefix, whose shingles are counted and ordered rare
+   first. Each document then chooses how many matches to ask for: one more match
+   makes its prefix one shingle longer, which costs more list entries to read but
+   leaves fewer candidates to verify. The least estimated cost wins, so documents
+   full of common passages ask for many matches and others for one or two. A pair
+   is a candidate when it shares the smaller of its two numbers of matches.
 
 Groups of copies never become all their pairs. Equal sets collapse to one node.
 Each document is first compared with the least document among those it shares
 most shingles with, which joins nearly every group; after that only pairs from
 different groups are formed, and a list that one group dominates is read once
-for each of its other members. Every candidate is verified on whole texts.
+for each of its other members. Of these pairs each document's closest are verified
+first, then those that still lie across groups. Every link is verified on whole texts.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.bitmap import bitmap, flag_marked
 from rollbook.llm.words import mix, shingle_set, slices, words_of
 from rollbook.operators.graph import link_components
 from rollbook.session import ensure_checkpoint_dir
@@ -44,22 +45,20 @@ from rollbook.session import ensure_checkpoint_dir
 class JoinOptions:
     words: int = 5  # words in a shingle
     percent: int = 80  # least similarity
-    match_share: int = 20  # a prefix asks for one match per this many shingles
-    verify_cost: int = 64  # verifying a pair costs as much as reading this many list entries
+    short_share: int = 20  # the short prefix asks for one match per this many shingles
+    long_share: int = 3  # and the long one per this many
+    verify_cost: int = 500  # verifying a pair costs as much as reading this many list entries
 
     def least_shared(self, size: int) -> int:
         """Shingles that a set of ``size`` shares at least with any partner."""
         return -(-size * self.percent // 100)
 
-    def matches(self, size: int) -> int:
-        return -(-size // self.match_share)
+    def prefix(self, size: int, share: int) -> int:
+        return min(size, size - self.least_shared(size) - (-size // share))
 
-    def prefix(self, size: int) -> int:
-        return min(size, size - self.least_shared(size) + self.matches(size))
-
-    def fewest_matches(self, size: int) -> int:
+    def fewest_matches(self, size: int, share: int) -> int:
         """Matches that hold for partners of every size, the smallest included."""
-        return self.matches(self.least_shared(size))
+        return -(-self.least_shared(size) // share)
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -88,15 +87,16 @@ def set_fingerprints(docs: DataFrame, options: JoinOptions) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, print_a long, print_b long")
 
 
-def _prefixes(docs: DataFrame, options: JoinOptions) -> DataFrame:
-    """``(shingle, doc_id, n)`` for each document's prefix in hash order."""
+def _prefixes(docs: DataFrame, share: int, options: JoinOptions) -> DataFrame:
+    """``(shingle, doc_id, n)`` for each document's prefix in hash order. Six bytes of a
+    shingle's hash do here: should two meet in them, a pair is verified in vain."""
 
     def run(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             kept, sizes = [], []
             for s in _shingle_sets(batch.column(1), options.words):
-                kept.append(s[: options.prefix(len(s))])
+                kept.append(s[: options.prefix(len(s), share)] >> np.uint64(16))
                 sizes.append(len(s))
             lengths = [len(k) for k in kept]
             yield pa.RecordBatch.from_arrays(
@@ -125,7 +125,7 @@ def _adapt(postings: DataFrame, options: JoinOptions) -> DataFrame:
             partners, needs, prefixes = [], [], []
             for doc_id, size, start, end in zip(ids, sizes, np.concatenate(([0], ends)), ends, strict=False):
                 df, shingle, least = dfs[start:end], shingles[start:end], leasts[start:end]
-                fewest = options.fewest_matches(int(size))
+                fewest = options.fewest_matches(int(size), options.long_share)
                 order = np.lexsort((shingle, df))
                 need = np.arange(1, fewest + 1)
                 length = len(df) - fewest + need
@@ -140,12 +140,13 @@ def _adapt(postings: DataFrame, options: JoinOptions) -> DataFrame:
                     batch.column(0),
                     pa.array(partners, pa.int64()),
                     pa.array(needs, pa.int32()),
+                    batch.column(1),
                     pa.array(prefixes, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "partner", "need", "prefix"],
+                names=["doc_id", "partner", "need", "n", "prefix"],
             )
 
-    return postings.mapInArrow(run, "doc_id long, partner long, need int, prefix array<long>")
+    return postings.mapInArrow(run, "doc_id long, partner long, need int, n int, prefix array<long>")
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, options: JoinOptions) -> DataFrame:
@@ -167,7 +168,7 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, options: JoinOptions) -> Da
     return texts.mapInArrow(run, "a long, b long")
 
 
-def _cross_group_candidates(adapted: DataFrame, groups: DataFrame) -> DataFrame:
+def _cross_group_candidates(adapted: DataFrame, groups: DataFrame, options: JoinOptions) -> DataFrame:
     """Pairs of documents from different groups that share enough prefix shingles.
 
     In each shingle's list the largest group is its main group. Members of other
@@ -181,6 +182,7 @@ def _cross_group_candidates(adapted: DataFrame, groups: DataFrame) -> DataFrame:
             F.explode("prefix").alias("shingle"),
             "doc_id",
             "need",
+            "n",
             F.coalesce("component", "doc_id").alias("group"),
             F.coalesce("size", F.lit(1)).alias("size"),
         )
@@ -191,20 +193,38 @@ def _cross_group_candidates(adapted: DataFrame, groups: DataFrame) -> DataFrame:
         .filter("low < high")
         .select("shingle", F.col("main.group").alias("main"))
     )
-    mixed = entries.join(main, "shingle").select("shingle", "doc_id", "need", "group", "main")
+    mixed = entries.join(main, "shingle").select("shingle", "doc_id", "need", "n", "group", "main")
     one, other = mixed.filter("group <> main").alias("x"), mixed.alias("y")
     met = one.join(
         other,
-        F.expr("x.shingle = y.shingle and x.group <> y.group and (y.group = y.main or x.doc_id < y.doc_id)"),
+        F.expr(
+            "x.shingle = y.shingle and x.group <> y.group and (y.group = y.main or x.doc_id < y.doc_id)"
+            f" and 100 * least(x.n, y.n) >= {options.percent} * greatest(x.n, y.n)"
+        ),
     )
     return (
         met.groupBy(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
         .agg(F.count("*").alias("shared"), F.min(F.least("x.need", "y.need")).alias("need"))
         .filter("shared >= need")
-        .select("a", "b")
+        .select("a", "b", "shared")
     )
 
 
+def _closest(pairs: DataFrame) -> DataFrame:
+    """For each document, the pair that shares most."""
+    ends = pairs.select(F.col("a").alias("doc_id"), "*").union(pairs.select(F.col("b").alias("doc_id"), "*"))
+    best = ends.groupBy("doc_id").agg(F.max(F.struct("shared", "a", "b")).alias("best"))
+    return best.select("best.a", "best.b").distinct()
+
+
+def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those ``pairs`` whose documents are in different groups."""
+    a = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
+    b = groups.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
+    joined = pairs.join(a, "a", "left").join(b, "b", "left")
+    return joined.filter("coalesce(group_a, a) <> coalesce(group_b, b)").select("a", "b")
+
+
 def near_duplicate_groups(documents: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``, one row per row of ``documents``.
 
@@ -222,12 +242,20 @@ def near_duplicate_groups(documents: DataFrame, options: JoinOptions = JoinOptio
     nodes = prints.filter("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("node"))
     one_each = nodes.select(F.col("node").alias("doc_id")).distinct()
 
-    entries = _prefixes(docs.filter("doc_id is not null"), options)
-    repeated = entries.groupBy("shingle").agg(F.count("*").alias("df"), F.min("doc_id").alias("least")).filter("df > 1")
-    fewest = f"ceil(ceil(n * {options.percent} / 100) / {options.match_share})"
+    def repeated(share: int, texts: DataFrame) -> tuple[DataFrame, str]:
+        """Prefix entries whose shingle others have too, and how many a document needs."""
+        entries = _prefixes(texts, share, options)
+        counts = entries.groupBy("shingle").agg(F.count("*").alias("df"), F.min("doc_id").alias("least")).filter("df > 1")
+        return entries.join(counts, "shingle"), f"ceil(ceil(n * {options.percent} / 100) / {share})"
+
+    found, fewest = repeated(options.short_share, docs.filter("doc_id is not null"))
+    promising = found.groupBy("doc_id").agg(F.max("n").alias("n"), F.count("*").alias("found")).filter(f"found >= {fewest}")
+    marks = bitmap(promising, ["doc_id"]).checkpoint()
+    docs = flag_marked(docs, ["doc_id"], marks, "marked").filter("marked").select("doc_id", "text")
+
+    found, fewest = repeated(options.long_share, docs)
     postings = (
-        entries.join(repeated, "shingle")
-        .groupBy("doc_id")
+        found.groupBy("doc_id")
         .agg(F.max("n").alias("n"), F.collect_list(F.struct("df", "shingle", "least")).alias("found"))
         .filter(f"size(found) >= {fewest}")
         .join(one_each, "doc_id")
@@ -237,12 +265,18 @@ def near_duplicate_groups(documents: DataFrame, options: JoinOptions = JoinOptio
     partners = adapted.filter("partner is not null").select(F.col("doc_id").alias("a"), F.col("partner").alias("b"))
     links = similar_pairs(docs, partners, options).checkpoint()
     groups = link_components(links)
-    more = similar_pairs(docs, _cross_group_candidates(adapted, groups), options)
-    joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    components = link_components(joined.union(more))
+    pairs = _cross_group_candidates(adapted, groups, options).checkpoint()
+    # Pairs of documents that end in one group anyway need no verification of their own.
+    closest = _closest(pairs).checkpoint()
+    groups = link_components(_links_of(groups).union(similar_pairs(docs, closest, options)))
+    rest = _across(pairs.join(closest, ["a", "b"], "left_anti"), groups)
+    components = link_components(_links_of(groups).union(similar_pairs(docs, rest, options)))
 
     named = nodes.join(components, "node", "left").select(*keys, F.coalesce("component", "node").alias("component"))
     return prints.join(named, keys, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 
+
+def _links_of(groups: DataFrame) -> DataFrame:
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b"))

@@ -65,7 +65,7 @@ def test_equals_all_pairs(spark, seed):
 def test_every_number_of_matches_keeps_all_links(spark):
     rows = made_up_corpus(9)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    for options in (JoinOptions(match_share=5, verify_cost=0), JoinOptions(match_share=5, verify_cost=10**6)):
+    for options in (JoinOptions(long_share=2, verify_cost=0), JoinOptions(long_share=20, verify_cost=10**6)):
         got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs, options).collect()}
         assert got == brute_groups(rows)
 

@@ -216,8 +216,8 @@ def current_grade_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gradebook_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    clean = new_output_dir(spark, "gradebook_clean")
-    return audits.gradebook_quarantine(read_table(spark, folder, "gradebook"), clean)
+    root = new_output_dir(spark, "gradebook_split")
+    return audits.gradebook_quarantine(read_table(spark, folder, "gradebook"), f"{root}/clean", f"{root}/quarantine")
 
 
 def isat_level_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,23 +249,24 @@ def section_teacher_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Landing from stored page responses
-def _land(spark: SparkSession, folder: str, endpoint: str, filters=None) -> DataFrame:
+def _land(spark: SparkSession, folder: str, endpoint: str, filters=None, path: str | None = None) -> DataFrame:
+    """Replace the raw table at ``path`` (a new one by default) and return its rows."""
     schema = read_table(spark, folder, endpoint).schema
-    path = new_output_dir(spark, f"raw_{endpoint}")
+    path = path or new_output_dir(spark, f"raw_{endpoint}")
     report = extract.land_source(read_table(spark, folder, "api_pages"), endpoint, schema, path, filters)
     return spark.read.parquet(report.path)
 
 
-def extract_attendance(spark: SparkSession, folder: str) -> DataFrame:
-    return _land(spark, folder, "attendance")
+def extract_attendance(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    return _land(spark, folder, "attendance", path=path)
 
 
-def extract_gradebook(spark: SparkSession, folder: str) -> DataFrame:
-    return _land(spark, folder, "gradebook")
+def extract_gradebook(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    return _land(spark, folder, "gradebook", path=path)
 
 
-def extract_isat(spark: SparkSession, folder: str) -> DataFrame:
-    return _land(spark, folder, "isat")
+def extract_isat(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    return _land(spark, folder, "isat", path=path)
 
 
 def extract_gradebook_filtered(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,8 +283,7 @@ def attendance_filtered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gradebook_filtered(spark: SparkSession, folder: str) -> DataFrame:
-    gradebook = staging.clean_gradebook(read_table(spark, folder, "gradebook"))
-    return serving.gradebook_page(gradebook, course_id="VRT-MATH-9", limit=1000, offset=2000)
+    return serving.gradebook_page(read_table(spark, folder, "gradebook"), course_id="VRT-MATH-9", limit=1000, offset=2000)
 
 
 def isat_filtered(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,8 +331,9 @@ def pivot_gradebook_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Publishing
-def sink_create_only(spark: SparkSession, folder: str) -> DataFrame:
-    path = new_output_dir(spark, "published") + "/mart_class_summary"
+def sink_create_only(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Publish the class summary at ``path`` (a new one by default); fails if a table is there."""
+    path = path or new_output_dir(spark, "published") + "/mart_class_summary"
     return publish.publish_class_summary(class_summary(spark, folder), path)
 
 
@@ -352,16 +353,12 @@ GROUP BY c.subject, c.grade_level
 
 
 def ad_hoc_sql(spark: SparkSession, folder: str, statement: str = AT_RISK_BY_SUBJECT_SQL) -> DataFrame:
-    """Run a Spark SQL statement over the warehouse layers registered as views
-    (here: enrollments at high or critical risk per subject and grade level)."""
-    wh = warehouse(spark, folder)
-    publish.register_views(wh, {
-        "dim_student": wh.dim_student,
-        "dim_course": wh.dim_course,
-        "dim_section": wh.dim_section,
-        "fct_student_snapshot": wh.snapshot(),
-        "mart_student_dashboard": wh.dashboard_rows(),
-    })
+    """Build the warehouse and run a Spark SQL statement over its published tables,
+    each a view of its own name (here: enrollments at high or critical risk per
+    subject and grade level)."""
+    root = new_output_dir(spark, "warehouse")
+    built = publish.build_warehouse(warehouse(spark, folder), root)
+    publish.published_views(spark, built)
     return publish.run_sql(spark, statement)
 
 
@@ -424,28 +421,26 @@ def week9_grade_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return learning.week9_forecast(wh.stg_gradebook, wh.stg_attendance)
 
 
-def _extract_run_tables(spark: SparkSession, folder: str, earliest: bool):
-    """The three sources as landed from each source system's earliest or
-    latest stored extract run."""
+def first_extract(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse over the sources as the term's first stored extract found them."""
     from rollbook.sources.pages import extract_endpoint
     from rollbook.sources.tables import SchoolTables
 
-    pages = read_table(spark, folder, "api_pages")
-    if earliest:
-        first = pages.groupBy("source_id", "endpoint").agg(F.min("run_id").alias("run_id"))
-        pages = pages.join(first, ["source_id", "endpoint", "run_id"], "left_semi")
+    pages = read_table(spark, folder, "term_pages")
+    first = pages.groupBy("source_id", "endpoint").agg(F.min("run_id").alias("run_id"))
+    pages = pages.join(first, ["source_id", "endpoint", "run_id"], "left_semi")
     frames = [extract_endpoint(pages, name, read_table(spark, folder, name).schema) for name in SOURCE_TABLES]
-    return SchoolTables(*frames)
+    return Warehouse(SchoolTables(*frames))
 
 
 def incremental_snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the snapshot built from the first extract run, then refresh it
-    from the newest run, recomputing only enrollments whose inputs changed."""
+    """Store the snapshot as of the term's first extract, then bring it up to the
+    current tables, recomputing only enrollments whose inputs changed."""
     from rollbook.plans import incremental
 
     stored = incremental.StoredSnapshot(new_output_dir(spark, "snapshot"))
-    incremental.store_snapshot(Warehouse(_extract_run_tables(spark, folder, earliest=True)), stored)
-    incremental.refresh_snapshot(Warehouse(_extract_run_tables(spark, folder, earliest=False)), stored)
+    incremental.store_snapshot(first_extract(spark, folder), stored)
+    incremental.refresh_snapshot(warehouse(spark, folder), stored)
     return incremental.read_snapshot(spark, stored)
 
 

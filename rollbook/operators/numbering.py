@@ -6,11 +6,9 @@ is checkpointed so every later pass sees the same partitions. Each partition's
 row count is then known, and a row's number is the rows of earlier partitions
 plus its position in its own. Only one count per partition reaches the driver.
 
-The input is checkpointed once first, so it is computed once however many
-passes follow. Small inputs then skip the range partitioning: up to
-``SINGLE_TASK_ROWS`` rows are numbered by one ordered window in a single task,
-which is deterministic because the order is total up to rows equal in every
-column. Beyond that bound the distributed path runs.
+Every input takes this path; for a small one, adaptive execution merges the
+ranges into few partitions. The input is checkpointed once first, so that finding
+the ranges does not compute it again.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import col
@@ -27,8 +25,6 @@ from rollbook.session import ensure_checkpoint_dir
 _PART = "__part"
 _MONO = "__mono"
 _BEFORE = "__before"
-# Inputs up to this many rows are numbered in one task.
-SINGLE_TASK_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -37,29 +33,11 @@ class Numbered:
     total: int
 
 
-def number_rows_with_total(
-    df: DataFrame,
-    order: Sequence[Column],
-    name: str,
-    partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-) -> Numbered:
-    ensure_checkpoint_dir(df.sparkSession)
-    staged = df.checkpoint(eager=True)
-    total = staged.count()
-    if total <= single_task_rows:
-        numbered = staged.select("*", F.row_number().over(Window.orderBy(*order)).cast("long").alias(name))
-        return Numbered(numbered, total)
-    return _number_distributed(staged, order, name, partitions)
-
-
-def _number_distributed(df: DataFrame, order: Sequence[Column], name: str, partitions: int | None) -> Numbered:
+def number_rows_with_total(df: DataFrame, order: Sequence[Column], name: str) -> Numbered:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
-    ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ranged = df.checkpoint(eager=True).repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ranged.select(
         *[col(c) for c in columns],
         F.spark_partition_id().alias(_PART),
@@ -83,12 +61,6 @@ def _number_distributed(df: DataFrame, order: Sequence[Column], name: str, parti
     return Numbered(numbered, total)
 
 
-def number_rows(
-    df: DataFrame,
-    order: Sequence[Column],
-    name: str,
-    partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """``df`` with ``name`` numbering its rows 1..N by ``order``; ties in any order."""
-    return number_rows_with_total(df, order, name, partitions, single_task_rows).frame
+    return number_rows_with_total(df, order, name).frame

@@ -9,17 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from rollbook.functions.columns import col, nan_to_null
-from rollbook.operators.numbering import number_rows
+from rollbook.operators.numbering import number_rows_with_total
 
 MAX_LIMIT = 1000
-# Pages ending within this many rows are cut with a bounded top-k; deeper
-# pages number the whole ordered table instead.
-TOP_K_DEPTH = 100_000
 
 
 def filter_equalities(df: DataFrame, filters: Mapping[str, object]) -> DataFrame:
@@ -52,19 +49,9 @@ def page(df: DataFrame, order: Sequence[Column], limit: int, offset: int) -> Dat
     """Rows offset+1..offset+limit of ``df`` in ``order``, each with ``total``
     (matches before slicing) and ``page_position``, then its own columns."""
     check_page(limit, offset)
-    total = df.count()
-    columns = [col(c) for c in df.columns]
-    if offset + limit <= TOP_K_DEPTH:
-        rows = df.orderBy(*order).offset(offset).limit(limit)
-        # The slice holds at most MAX_LIMIT rows, so one task may number it.
-        position = F.lit(offset) + F.row_number().over(Window.orderBy(*order))
-        rows = rows.select(position.cast("long").alias("page_position"), *columns)
-    else:
-        numbered = number_rows(df, order, "page_position")
-        rows = numbered.filter(
-            (F.col("page_position") > offset) & (F.col("page_position") <= offset + limit)
-        ).select("page_position", *columns)
-    return rows.select(F.lit(total).cast("long").alias("total"), "*")
+    numbered = number_rows_with_total(df, order, "page_position")
+    rows = numbered.frame.filter((F.col("page_position") > offset) & (F.col("page_position") <= offset + limit))
+    return rows.select(F.lit(numbered.total).cast("long").alias("total"), "page_position", *[col(c) for c in df.columns])
 
 
 def lookup(df: DataFrame, column: str, value: object) -> DataFrame:

@@ -84,7 +84,9 @@ def attendance_groups(stg_attendance: DataFrame, include_nulls: bool = False) ->
         F.sum("recorded").cast("long").alias("total_school_days"),
         F.sum("absent").cast("long").alias("days_absent"),
     ).filter(F.col("total_school_days") > 0)
-    rate = round_half_up(F.lit(1.0) - F.col("days_absent") / F.col("total_school_days"), 3)
+    # Thousandths are divided once, so a tie such as 31 of 80 days is an exact half.
+    present = (F.col("total_school_days") - F.col("days_absent")) * 1000
+    rate = F.round(present / F.col("total_school_days"), 0) / 1000
     return groups.select(*ENROLLMENT_KEYS, "total_school_days", "days_absent", rate.alias("attendance_pct"))
 
 
@@ -174,7 +176,7 @@ SELECT ds.student_key, dc.course_key, dse.section_key, g.student_id, ds.student_
             ELSE 'Fluctuating' END AS trend_status,
        CAST(a.days AS BIGINT) AS total_school_days,
        CAST(a.absent AS BIGINT) AS days_absent,
-       round((1.0 - CAST(a.absent AS DOUBLE) / a.days) * 1000, 0) / 1000 AS attendance_pct,
+       round((a.days - a.absent) * 1000 / CAST(a.days AS DOUBLE), 0) / 1000 AS attendance_pct,
        i.math_scale_score, i.math_performance_level, i.ela_scale_score, i.ela_performance_level
 FROM g
 LEFT JOIN a ON g.student_id = a.student_id AND g.course_id = a.course_id AND g.section_id = a.section_id

@@ -104,3 +104,17 @@ def test_gradebook_pages_hold_every_row(spark, small_folder):
     records = [rec for p in pages for rec in json.loads(p.body)["data"]]
     assert len(records) == gradebook.count()
     assert "NaN" not in "".join(p.body for p in pages)
+
+
+def test_a_source_without_a_readable_newest_run_fails(spark):
+    # Page rows of two districts, made up for the test.
+    good = ("A", "isat", 1, 0, 2, None, 200, _body(1, 0, 1))
+    schema = spark.createDataFrame([], "eduid string").schema
+    only_errors = ("B", "isat", 2, 0, 2, None, 503, None)
+    cut_off = ("B", "isat", 2, 0, 2, None, 200, _body(1, 0, 1)[:-9])
+    earlier = ("B", "isat", 1, 0, 2, None, 200, _body(1, 0, 1))
+    for newest in (only_errors, cut_off):
+        with pytest.raises(IncompleteExtract):
+            extract_endpoint(_pages(spark, [good, earlier, newest]), "isat", schema)
+    again = ("B", "isat", 2, 0, 2, None, 200, _body(1, 0, 1))
+    assert extract_endpoint(_pages(spark, [good, earlier, only_errors, cut_off, again]), "isat", schema).count() == 2

@@ -100,8 +100,8 @@ def test_create_only_sink_refuses_existing_table(spark, small_folder):
 def test_incremental_refresh_equals_rebuild(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     stored = incremental.StoredSnapshot(os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "snap"))
-    incremental.store_snapshot(Warehouse(jobs._extract_run_tables(spark, folder, earliest=True)), stored)
-    current = Warehouse(jobs._extract_run_tables(spark, folder, earliest=False))
+    incremental.store_snapshot(jobs.first_extract(spark, folder), stored)
+    current = jobs.warehouse(spark, folder)
     changed = incremental.refresh_snapshot(current, stored)
     assert changed > 0
     refreshed = incremental.read_snapshot(spark, stored)
@@ -216,3 +216,38 @@ def test_dashboard_json_round_trips(spark, small_folder):
         expected = {k: v for k, v in rows[rec.row_position].items() if k != "row_position"}
         assert list(parsed) == list(expected)
         assert parsed == expected
+
+
+def test_a_score_moved_into_an_empty_cell_is_a_change(spark):
+    row = lambda a, b: spark.createDataFrame([(1, a, b)], "k long, a double, b double")
+    prints = [incremental._fingerprint(row(*v), ["k"]).first()["fp"] for v in ((5.0, None), (None, 5.0), (None, None))]
+    assert len(set(prints)) == 3
+
+
+def test_quarantine_splits_every_row(spark, small_folder):
+    gradebook = read_school_tables(spark, small_folder).gradebook
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    bad = audits.gradebook_quarantine(gradebook, f"{root}/clean", f"{root}/bad")
+    clean, stored = spark.read.parquet(f"{root}/clean"), spark.read.parquet(f"{root}/bad")
+    assert bad.count() == stored.count() > 0 and clean.count() + stored.count() == gradebook.count()
+    assert {"has_nan", "out_of_range", "no_teacher", *gradebook.columns} == set(stored.columns)
+
+
+def test_every_published_table_answers_sql(spark, small_folder):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    views = publish.published_views(spark, publish.build_warehouse(jobs.warehouse(spark, small_folder), root))
+    assert len(views) == 11
+    for view in views:
+        assert publish.run_sql(spark, f"SELECT count(*) AS n FROM {view}").first()["n"] > 0
+
+
+def test_attendance_rate_rounds_a_tie_up(spark):
+    from rollbook.plans.snapshot import attendance_groups
+
+    days = [f"day_2026_{m:02}_{d:02}" for m, d in ((1, 5), (1, 6), (1, 7), (1, 8), (1, 9), (1, 12), (1, 13), (1, 14), (1, 15), (1, 16))]
+    # 49 absences in 80 days, over eight rows of one enrollment made up for the test.
+    marks = ["Absent"] * 49 + [""] * 31
+    rows = [(1, "C-MATH-1", "SEC-01", *marks[i * 10 : i * 10 + 10]) for i in range(8)]
+    columns = ", ".join(f"{d} string" for d in days)
+    df = spark.createDataFrame(rows, f"student_id long, course_id string, section_id string, {columns}")
+    assert attendance_groups(df, include_nulls=False).first()["attendance_pct"] == 0.388

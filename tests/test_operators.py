@@ -30,12 +30,11 @@ def test_day_headers_must_be_school_days():
             parse_day_header(bad)
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 1_000_000])
-def test_numbering_is_dense_and_ordered(spark, single_task_rows):
+def test_numbering_is_dense_and_ordered(spark):
     rows = [(i % 7, None if i % 5 == 0 else f"n{i % 3}", i) for i in range(200)]
     df = spark.createDataFrame(rows, "a int, b string, c int").repartition(5)
     order = [F.col("a").desc(), F.col("b").asc_nulls_last(), F.col("c").asc()]
-    got = number_rows(df, order, "k", partitions=4, single_task_rows=single_task_rows).collect()
+    got = number_rows(df, order, "k").collect()
     assert sorted(r["k"] for r in got) == list(range(1, 201))
     by_key = [(r["a"], r["b"], r["c"]) for r in sorted(got, key=lambda r: r["k"])]
     expected = sorted(rows, key=lambda r: (-r[0], r[1] is None, r[1] or "", r[2]))

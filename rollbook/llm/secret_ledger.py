@@ -39,7 +39,7 @@ def _read(like: DataFrame, path: str, schema: str) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return like.sparkSession.createDataFrame([], schema)
+        return like.sparkSession.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
 
 
 def content_address(documents: DataFrame) -> DataFrame:

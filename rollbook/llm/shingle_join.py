@@ -3,19 +3,20 @@
 Two documents link when their shingle sets have a Jaccard similarity of at
 least ``percent``/100. The join is exact and returns groups of linked documents.
 
-Fix any order of shingles. If two sets are similar enough, then for every m
-their first ``n - ceil(t n) + m`` shingles have at least m in common. The join
-uses that twice:
+Fix any order of shingles. Two sets that must share ``k`` shingles have, for every
+m, at least m in common among the first ``n - k + m`` of each. The join uses that
+twice:
 
 1. Each document emits a short prefix in hash order, with m a small share of its
    size. A document with fewer than m shingles there that other documents have too
    has no partner and is done; most documents end here.
-2. The others emit a longer prefix, whose shingles are counted and ordered rare
-   first. Each document then chooses how many matches to ask for: one more match
-   makes its prefix one shingle longer, which costs more list entries to read but
-   leaves fewer candidates to verify. The least estimated cost wins, so documents
-   full of common passages ask for many matches and others for one or two. A pair
-   is a candidate when it shares the smaller of its two numbers of matches.
+2. The others' shingles are counted and ordered rare first. Each document then
+   chooses how many matches to ask for: one more match makes its prefix one shingle
+   longer, which costs more list entries to read but leaves fewer candidates to
+   verify. The least estimated cost wins, so documents full of common passages ask
+   for many matches and others for one or two. A pair is a candidate when it shares
+   the smaller of its two numbers of matches, within the prefixes that the two
+   sizes allow: an edited copy whose own words fill its prefix meets nobody.
 
 Groups of copies never become all their pairs. Equal sets collapse to one node.
 Each document is first compared with the least document among those it shares
@@ -46,19 +47,18 @@ class JoinOptions:
     words: int = 5  # words in a shingle
     percent: int = 80  # least similarity
     short_share: int = 20  # the short prefix asks for one match per this many shingles
-    long_share: int = 3  # and the long one per this many
     verify_cost: int = 500  # verifying a pair costs as much as reading this many list entries
 
     def least_shared(self, size: int) -> int:
         """Shingles that a set of ``size`` shares at least with any partner."""
         return -(-size * self.percent // 100)
 
-    def prefix(self, size: int, share: int) -> int:
-        return min(size, size - self.least_shared(size) - (-size // share))
+    def short_prefix(self, size: int) -> int:
+        return min(size, size - self.least_shared(size) - (-size // self.short_share))
 
-    def fewest_matches(self, size: int, share: int) -> int:
-        """Matches that hold for partners of every size, the smallest included."""
-        return -(-self.least_shared(size) // share)
+    def shared_by(self, sizes: int) -> int:
+        """Shingles that two similar sets share at least, whose sizes add up to ``sizes``."""
+        return -(-sizes * self.percent // (100 + self.percent))
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -87,16 +87,17 @@ def set_fingerprints(docs: DataFrame, options: JoinOptions) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, print_a long, print_b long")
 
 
-def _prefixes(docs: DataFrame, share: int, options: JoinOptions) -> DataFrame:
-    """``(shingle, doc_id, n)`` for each document's prefix in hash order. Six bytes of a
-    shingle's hash do here: should two meet in them, a pair is verified in vain."""
+def _entries(docs: DataFrame, short: bool, options: JoinOptions) -> DataFrame:
+    """``(shingle, doc_id, n)`` for each document's shingles, or for its ``short`` prefix
+    in hash order. Six bytes of a shingle's hash do here: should two meet in them, a
+    pair is verified in vain."""
 
     def run(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             kept, sizes = [], []
             for s in _shingle_sets(batch.column(1), options.words):
-                kept.append(s[: options.prefix(len(s), share)] >> np.uint64(16))
+                kept.append((s[: options.short_prefix(len(s))] if short else s) >> np.uint64(16))
                 sizes.append(len(s))
             lengths = [len(k) for k in kept]
             yield pa.RecordBatch.from_arrays(
@@ -113,8 +114,9 @@ def _prefixes(docs: DataFrame, share: int, options: JoinOptions) -> DataFrame:
 
 def _adapt(postings: DataFrame, options: JoinOptions) -> DataFrame:
     """For each document with enough repeated shingles: ``partner``, the least
-    document of most of its shingles; ``need``, the matches it asks for; and
-    ``prefix``, the shingles among which it asks for them."""
+    document of most of its shingles; ``need``, the matches it asks for;
+    ``prefix``, the repeated shingles among which it asks for them, rare first; and
+    ``own``, how many shingles of no other document come before these."""
 
     def run(batches):
         for batch in batches:
@@ -122,31 +124,35 @@ def _adapt(postings: DataFrame, options: JoinOptions) -> DataFrame:
             found = batch.column(2)
             ends = np.cumsum(found.value_lengths().to_numpy(zero_copy_only=False))
             dfs, shingles, leasts = (c.to_numpy(zero_copy_only=False) for c in found.flatten().flatten())
-            partners, needs, prefixes = [], [], []
+            partners, needs, owns, prefixes = [], [], [], []
             for doc_id, size, start, end in zip(ids, sizes, np.concatenate(([0], ends)), ends, strict=False):
                 df, shingle, least = dfs[start:end], shingles[start:end], leasts[start:end]
-                fewest = options.fewest_matches(int(size), options.long_share)
+                size = int(size)
+                own = max(0, size - len(df))
                 order = np.lexsort((shingle, df))
-                need = np.arange(1, fewest + 1)
-                length = len(df) - fewest + need
-                read = np.cumsum(df[order] - 1)[length - 1]
+                need = np.arange(1, options.least_shared(size) + 1)
+                # Most partners are about as long, so their prefixes decide the cost.
+                length = np.clip(size - options.shared_by(2 * size) + need - own, 0, len(df))
+                read = np.concatenate(([0], np.cumsum(df[order] - 1)))[length]
                 best = int(np.argmin(read + options.verify_cost * read / need))
                 others, counts = np.unique(least[least != doc_id], return_counts=True)
                 partners.append(int(others[np.argmax(counts)]) if len(others) else None)
                 needs.append(int(need[best]))
-                prefixes.append(shingle[order[: length[best]]])
+                owns.append(own)
+                prefixes.append(shingle[order[: max(0, size - options.least_shared(size) + int(need[best]) - own)]])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(partners, pa.int64()),
                     pa.array(needs, pa.int32()),
                     batch.column(1),
+                    pa.array(owns, pa.int32()),
                     pa.array(prefixes, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "partner", "need", "n", "prefix"],
+                names=["doc_id", "partner", "need", "n", "own", "prefix"],
             )
 
-    return postings.mapInArrow(run, "doc_id long, partner long, need int, n int, prefix array<long>")
+    return postings.mapInArrow(run, "doc_id long, partner long, need int, n int, own int, prefix array<long>")
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, options: JoinOptions) -> DataFrame:
@@ -179,13 +185,15 @@ def _cross_group_candidates(adapted: DataFrame, groups: DataFrame, options: Join
     entries = (
         adapted.join(grouped, "doc_id", "left")
         .select(
-            F.explode("prefix").alias("shingle"),
+            F.posexplode("prefix").alias("place", "shingle"),
+            "own",
             "doc_id",
             "need",
             "n",
             F.coalesce("component", "doc_id").alias("group"),
             F.coalesce("size", F.lit(1)).alias("size"),
         )
+        .withColumn("place", F.col("own") + F.col("place"))
     )
     main = (
         entries.groupBy("shingle")
@@ -193,13 +201,16 @@ def _cross_group_candidates(adapted: DataFrame, groups: DataFrame, options: Join
         .filter("low < high")
         .select("shingle", F.col("main.group").alias("main"))
     )
-    mixed = entries.join(main, "shingle").select("shingle", "doc_id", "need", "n", "group", "main")
+    mixed = entries.join(main, "shingle").select("shingle", "place", "doc_id", "need", "n", "group", "main")
     one, other = mixed.filter("group <> main").alias("x"), mixed.alias("y")
+    total = 100 + options.percent
+    spare = f"least(x.need, y.need) - ({options.percent} * (x.n + y.n) + {total - 1}) div {total}"
     met = one.join(
         other,
         F.expr(
             "x.shingle = y.shingle and x.group <> y.group and (y.group = y.main or x.doc_id < y.doc_id)"
             f" and 100 * least(x.n, y.n) >= {options.percent} * greatest(x.n, y.n)"
+            f" and x.place < x.n + {spare} and y.place < y.n + {spare}"
         ),
     )
     return (
@@ -242,22 +253,29 @@ def near_duplicate_groups(documents: DataFrame, options: JoinOptions = JoinOptio
     nodes = prints.filter("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("node"))
     one_each = nodes.select(F.col("node").alias("doc_id")).distinct()
 
-    def repeated(share: int, texts: DataFrame) -> tuple[DataFrame, str]:
-        """Prefix entries whose shingle others have too, and how many a document needs."""
-        entries = _prefixes(texts, share, options)
+    def repeated(texts: DataFrame, short: bool) -> DataFrame:
+        """Entries whose shingle others have too."""
+        entries = _entries(texts, short, options)
         counts = entries.groupBy("shingle").agg(F.count("*").alias("df"), F.min("doc_id").alias("least")).filter("df > 1")
-        return entries.join(counts, "shingle"), f"ceil(ceil(n * {options.percent} / 100) / {share})"
-
-    found, fewest = repeated(options.short_share, docs.filter("doc_id is not null"))
-    promising = found.groupBy("doc_id").agg(F.max("n").alias("n"), F.count("*").alias("found")).filter(f"found >= {fewest}")
+        return entries.join(counts, "shingle")
+
+    least_shared = f"ceil(n * {options.percent} / 100)"
+    promising = (
+        repeated(docs.filter("doc_id is not null"), short=True)
+        .groupBy("doc_id", "n")
+        .agg(F.count("*").alias("found"))
+        .filter(f"found >= ceil({least_shared} / {options.short_share})")
+        .join(one_each, "doc_id")
+    )
     marks = bitmap(promising, ["doc_id"]).checkpoint()
     docs = flag_marked(docs, ["doc_id"], marks, "marked").filter("marked").select("doc_id", "text")
 
-    found, fewest = repeated(options.long_share, docs)
     postings = (
-        found.groupBy("doc_id")
-        .agg(F.max("n").alias("n"), F.collect_list(F.struct("df", "shingle", "least")).alias("found"))
-        .filter(f"size(found) >= {fewest}")
+        repeated(docs, short=False)
+        .groupBy("doc_id", "n")
+        .agg(F.collect_list(F.struct("df", "shingle", "least")).alias("found"))
+        .filter(f"size(found) >= {least_shared}")
+        .select("doc_id", "n", "found")
         .join(one_each, "doc_id")
     )
     adapted = _adapt(postings, options).checkpoint()

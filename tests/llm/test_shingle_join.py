@@ -65,11 +65,26 @@ def test_equals_all_pairs(spark, seed):
 def test_every_number_of_matches_keeps_all_links(spark):
     rows = made_up_corpus(9)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    for options in (JoinOptions(long_share=2, verify_cost=0), JoinOptions(long_share=20, verify_cost=10**6)):
+    for options in (JoinOptions(short_share=2, verify_cost=0), JoinOptions(short_share=50, verify_cost=10**6)):
         got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs, options).collect()}
         assert got == brute_groups(rows)
 
 
+def test_many_edited_copies_of_one_text(spark):
+    rng = random.Random(4)
+    text = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(80):
+        words = text[: rng.choice([100, 110, 120])]
+        for _ in range(rng.randrange(1, 6)):
+            words[rng.randrange(len(words))] = f"edit{rng.randrange(60)}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
+    assert got == brute_groups(rows)
+    assert 1 < len({c for _, c in got.values()}) < len(rows)
+
+
 def test_empty_table_and_missing_ids(spark):
     schema = "doc_id long, text string"
     assert near_duplicate_groups(spark.createDataFrame([], schema)).collect() == []

@@ -84,7 +84,7 @@ def _normalised(matrix: np.ndarray) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, options: LanguageOptions) -> tuple[np.ndarray, np.ndarray]:
-    """Presence rows and languages of at most ``rows_per_language`` texts of each language."""
+    """Presence rows, packed to bits, and languages of at most ``rows_per_language`` texts of each language."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
         labelled.select("doc_id", "lang")
@@ -101,7 +101,7 @@ def _sample(labelled: DataFrame, options: LanguageOptions) -> tuple[np.ndarray,
 
     rows = sorted((r.lang, bytes(r.bits)) for r in texts.mapInArrow(run, "lang string, bits binary").collect())
     bits = np.frombuffer(b"".join(b for _, b in rows), np.uint8).reshape(len(rows), options.features // 8)
-    return np.unpackbits(bits, axis=1), np.array([lang for lang, _ in rows], object)
+    return bits, np.array([lang for lang, _ in rows], object)
 
 
 def fit_language_model(labelled: DataFrame, options: LanguageOptions = LanguageOptions()) -> LanguageModel:
@@ -115,19 +115,20 @@ def fit_language_model(labelled: DataFrame, options: LanguageOptions = LanguageO
         F.col("text").cast("string").alias("text"),
         F.col("lang").cast("string").alias("lang"),
     ).filter("lang is not null and trim(text) <> ''")
-    matrix, langs = _sample(labelled, options)
+    bits, langs = _sample(labelled, options)
     languages = sorted(set(langs))
     if not languages:
         return LanguageModel([], np.zeros((options.features, 0), np.float32), np.zeros(0), options)
-    x = _normalised(matrix)
     # Rows of a language come ordered by their bits, so every k-th is a fair choice.
     chosen = [np.flatnonzero(langs == lang) for lang in languages]
     chosen = np.concatenate([c[:: max(1, -(-len(c) // options.landmarks_per_language))] for c in chosen])
-    landmarks = x[chosen]
+    landmarks = _normalised(np.unpackbits(bits[chosen], axis=1))
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     keep = values > 1e-6 * values.max()
     root = vectors[:, keep] / np.sqrt(values[keep])
-    features = (x @ landmarks.T).astype(np.float64) @ root
+    # Unpacked, all rows at once would take hundreds of megabytes.
+    parts = (np.unpackbits(bits[i : i + _ROWS], axis=1) for i in range(0, len(bits), _ROWS))
+    features = np.concatenate([_normalised(part) @ landmarks.T for part in parts]).astype(np.float64) @ root
     targets = np.where(langs[:, None] == np.array(languages, object)[None, :], 1.0, -1.0)
     balance = np.array([1.0 / np.count_nonzero(langs == lang) for lang in langs])[:, None] * len(langs) / len(languages)
     mean, middle = (features * balance).mean(0), (targets * balance).mean(0)

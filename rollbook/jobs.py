@@ -327,7 +327,7 @@ def pivot_attendance_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def pivot_gradebook_wide(spark: SparkSession, folder: str) -> DataFrame:
     stg = staging.stage_gradebook(read_table(spark, folder, "gradebook"))
-    return layouts.gradebook_wide(long.grades_long(stg, include_nulls=True), staging.staged_item_columns(stg))
+    return layouts.gradebook_wide(stg, staging.staged_item_columns(stg))
 
 
 # Publishing

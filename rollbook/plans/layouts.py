@@ -25,12 +25,15 @@ def attendance_wide(attendance_long: DataFrame) -> DataFrame:
     return pivot_wide(named, SHEET_IDS, "day", "attendance_status", headers)
 
 
-def gradebook_wide(grades_long_all: DataFrame, item_order: list[str]) -> DataFrame:
+def gradebook_wide(stg_gradebook: DataFrame, item_order: list[str]) -> DataFrame:
     """One row per (student, name, course, section, teacher); a column per item
     in ``item_order`` with the greatest score, then current_grade recomputed as
-    the mean of the row's scores to one place."""
+    the mean of the row's scores to one place. The staged sheet has a column per
+    item already, so its rows are merged as they are."""
     keys = list(SHEET_IDS) + ["teacher_name"]
-    wide = pivot_wide(grades_long_all, keys, "assignment_name", "score", item_order)
+    wide = stg_gradebook.groupBy(*[col(c) for c in keys]).agg(
+        *[F.max(col(c).cast("double")).alias(c) for c in item_order]
+    )
     n = count_where(f"{ident(c)} IS NOT NULL" for c in item_order)
     grade = round_half_up(F.when(n > 0, sum_of(ident(c) for c in item_order) / n), 1)
     return wide.select(*[col(c) for c in keys], *[col(c) for c in item_order], grade.alias("current_grade"))

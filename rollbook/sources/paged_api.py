@@ -6,7 +6,8 @@ driver asks for the first page only to learn ``total``, then plans the page
 offsets 0, L, 2L, ... up to the first short page and hands groups of them to
 tasks, which fetch their pages in parallel. A page reporting another total
 than the first means the source changed mid-read, and the read fails rather
-than mixing two versions. Equality filters travel as request parameters
+than mixing two versions; so does a page with fewer or more records than its
+offset and the total imply. Equality filters travel as request parameters
 (``option("filter.course_id", "X")``), as the API's own clients send them.
 
 Usage::
@@ -91,6 +92,11 @@ class PagedRecordsReader(DataSourceReader):
                 raise RuntimeError(
                     f"{self.endpoint}: total changed from {partition.total} to {page['total']} while reading"
                 )
+            expected = min(self.page_size, partition.total - offset)
+            if len(page["data"]) != expected:
+                raise RuntimeError(
+                    f"{self.endpoint}: the page at offset {offset} has {len(page['data'])} records instead of {expected}"
+                )
             for record in page["data"]:
                 yield tuple(convert(record.get(name)) for name, convert in converters)
 

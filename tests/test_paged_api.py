@@ -64,6 +64,23 @@ def test_filters_are_sent_with_the_request(spark, gradebook):
     assert {r.course_id for r in df.select("course_id").collect()} == {"VRT-MATH-9"}
 
 
+def test_page_without_some_of_its_records_fails_the_read(spark, gradebook):
+    schema, records = gradebook
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    render_pages(folder, "gradebook", records[:250], 100)
+    path = urllib_path(request_url("file://" + folder, "gradebook", 100, 100, {}))
+    with open(path) as f:
+        page = json.load(f)
+    page["data"].pop()
+    with open(path, "w") as f:
+        json.dump(page, f)
+    spark.dataSource.register(PagedRecordsSource)
+    df = (spark.read.format("paged_records").schema(schema).option("url", "file://" + folder)
+          .option("endpoint", "gradebook").option("pageSize", "100").load())
+    with pytest.raises(Exception, match="99 records instead of 100"):
+        df.collect()
+
+
 def test_changed_total_fails_the_read(spark, gradebook):
     schema, records = gradebook
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -19,9 +19,10 @@ twice:
    sizes allow: an edited copy whose own words fill its prefix meets nobody.
 
 Groups of copies never become all their pairs. Equal sets collapse to one node.
-Each document is first compared with the least document among those it shares
-most shingles with, which joins nearly every group; after that only pairs from
-different groups are formed, and a list that one group dominates is read once
+Each document is first compared with the most central of the documents it meets, the
+one with the fewest shingles of its own: edited copies are often too far from each
+other but close to their original. That joins nearly every group; after that only pairs
+from different groups are formed, and a list that one group dominates is read once
 for each of its other members. Of these pairs each document's closest are verified
 first, then those that still lie across groups. Every link is verified on whole texts.
 """
@@ -113,20 +114,18 @@ def _entries(docs: DataFrame, short: bool, options: JoinOptions) -> DataFrame:
 
 
 def _adapt(postings: DataFrame, options: JoinOptions) -> DataFrame:
-    """For each document with enough repeated shingles: ``partner``, the least
-    document of most of its shingles; ``need``, the matches it asks for;
-    ``prefix``, the repeated shingles among which it asks for them, rare first; and
-    ``own``, how many shingles of no other document come before these."""
+    """For each document with enough repeated shingles: ``need``, the matches it asks
+    for; ``prefix``, the repeated shingles among which it asks for them, rare first;
+    and ``own``, how many shingles of no other document come before these."""
 
     def run(batches):
         for batch in batches:
-            ids, sizes = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            found = batch.column(2)
+            sizes, found = batch.column(1).to_numpy(zero_copy_only=False), batch.column(2)
             ends = np.cumsum(found.value_lengths().to_numpy(zero_copy_only=False))
-            dfs, shingles, leasts = (c.to_numpy(zero_copy_only=False) for c in found.flatten().flatten())
-            partners, needs, owns, prefixes = [], [], [], []
-            for doc_id, size, start, end in zip(ids, sizes, np.concatenate(([0], ends)), ends, strict=False):
-                df, shingle, least = dfs[start:end], shingles[start:end], leasts[start:end]
+            dfs, shingles = (c.to_numpy(zero_copy_only=False) for c in found.flatten().flatten())
+            needs, owns, prefixes = [], [], []
+            for size, start, end in zip(sizes, np.concatenate(([0], ends)), ends, strict=False):
+                df, shingle = dfs[start:end], shingles[start:end]
                 size = int(size)
                 own = max(0, size - len(df))
                 order = np.lexsort((shingle, df))
@@ -135,24 +134,33 @@ def _adapt(postings: DataFrame, options: JoinOptions) -> DataFrame:
                 length = np.clip(size - options.shared_by(2 * size) + need - own, 0, len(df))
                 read = np.concatenate(([0], np.cumsum(df[order] - 1)))[length]
                 best = int(np.argmin(read + options.verify_cost * read / need))
-                others, counts = np.unique(least[least != doc_id], return_counts=True)
-                partners.append(int(others[np.argmax(counts)]) if len(others) else None)
                 needs.append(int(need[best]))
                 owns.append(own)
                 prefixes.append(shingle[order[: max(0, size - options.least_shared(size) + int(need[best]) - own)]])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
-                    pa.array(partners, pa.int64()),
                     pa.array(needs, pa.int32()),
                     batch.column(1),
                     pa.array(owns, pa.int32()),
                     pa.array(prefixes, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "partner", "need", "n", "own", "prefix"],
+                names=["doc_id", "need", "n", "own", "prefix"],
             )
 
-    return postings.mapInArrow(run, "doc_id long, partner long, need int, n int, own int, prefix array<long>")
+    return postings.mapInArrow(run, "doc_id long, need int, n int, own int, prefix array<long>")
+
+
+def _central_partners(adapted: DataFrame, options: JoinOptions) -> DataFrame:
+    """``(a, b)``: for each document, the one that is the most central holder of most of
+    its prefix shingles and could be similar by its size."""
+    entries = adapted.select(F.explode("prefix").alias("shingle"), "doc_id", "n", "own")
+    central = entries.groupBy("shingle").agg(F.min(F.struct("own", "doc_id", "n")).alias("central"))
+    met = entries.join(central, "shingle").filter(
+        "doc_id <> central.doc_id"
+        f" and 100 * least(n, central.n) >= {options.percent} * greatest(n, central.n)"
+    )
+    return met.groupBy(F.col("doc_id").alias("a")).agg(F.mode("central.doc_id", True).alias("b"))
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, options: JoinOptions) -> DataFrame:
@@ -256,7 +264,7 @@ def near_duplicate_groups(documents: DataFrame, options: JoinOptions = JoinOptio
     def repeated(texts: DataFrame, short: bool) -> DataFrame:
         """Entries whose shingle others have too."""
         entries = _entries(texts, short, options)
-        counts = entries.groupBy("shingle").agg(F.count("*").alias("df"), F.min("doc_id").alias("least")).filter("df > 1")
+        counts = entries.groupBy("shingle").agg(F.count("*").alias("df")).filter("df > 1")
         return entries.join(counts, "shingle")
 
     least_shared = f"ceil(n * {options.percent} / 100)"
@@ -273,15 +281,14 @@ def near_duplicate_groups(documents: DataFrame, options: JoinOptions = JoinOptio
     postings = (
         repeated(docs, short=False)
         .groupBy("doc_id", "n")
-        .agg(F.collect_list(F.struct("df", "shingle", "least")).alias("found"))
+        .agg(F.collect_list(F.struct("df", "shingle")).alias("found"))
         .filter(f"size(found) >= {least_shared}")
         .select("doc_id", "n", "found")
         .join(one_each, "doc_id")
     )
     adapted = _adapt(postings, options).checkpoint()
 
-    partners = adapted.filter("partner is not null").select(F.col("doc_id").alias("a"), F.col("partner").alias("b"))
-    links = similar_pairs(docs, partners, options).checkpoint()
+    links = similar_pairs(docs, _central_partners(adapted, options), options).checkpoint()
     groups = link_components(links)
     pairs = _cross_group_candidates(adapted, groups, options).checkpoint()
     # Pairs of documents that end in one group anyway need no verification of their own.

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from rollbook.llm.shingle_join import JoinOptions, near_duplicate_groups
+from rollbook.llm.shingle_join import JoinOptions, _central_partners, near_duplicate_groups
 
 
 def shingles(text):
@@ -91,3 +91,11 @@ def test_empty_table_and_missing_ids(spark):
     rows = [(None, "a b c d e f"), (4, "A b c d e f"), (4, "A b c d e f"), (None, "x")]
     got = sorted(map(tuple, near_duplicate_groups(spark.createDataFrame(rows, schema)).collect()), key=str)
     assert got == sorted([(None, 2, 4), (4, 2, 4), (4, 2, 4), (None, 1, None)], key=str)
+
+
+def test_edited_copies_meet_their_original_first(spark):
+    # The original (9) has no shingle of its own; 5 is too long to be similar to the others.
+    rows = [(1, 6, 2, [11, 12, 13]), (2, 6, 2, [11, 12, 14]), (9, 6, 0, [11, 12, 13, 14]), (5, 60, 1, [14])]
+    adapted = spark.createDataFrame(rows, "doc_id long, n int, own int, prefix array<long>")
+    met = {r.a: r.b for r in _central_partners(adapted, JoinOptions()).collect()}
+    assert met == {1: 9, 2: 9}

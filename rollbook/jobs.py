@@ -118,15 +118,15 @@ def export_dashboard_json(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reports
 def trend_counts_by_class(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.trend_counts_by_class(warehouse(spark, folder).snapshot())
+    return reports.trend_counts_by_class(warehouse(spark, folder).snapshot_without_keys())
 
 
 def risk_counts_by_class(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.risk_counts_by_class(warehouse(spark, folder).dashboard_rows())
+    return reports.risk_counts_by_class(warehouse(spark, folder).dashboard_rows_without_keys())
 
 
 def attendance_band_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.attendance_band_counts(warehouse(spark, folder).dashboard_rows())
+    return reports.attendance_band_counts(warehouse(spark, folder).dashboard_rows_without_keys())
 
 
 def absence_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +158,7 @@ def proficiency_by_course(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grade_by_state_level(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.grade_by_state_level(warehouse(spark, folder).snapshot())
+    return reports.grade_by_state_level(warehouse(spark, folder).snapshot_without_keys())
 
 
 def student_course_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +170,7 @@ def missing_work_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lowest_grades_per_class(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.lowest_grades_per_class(warehouse(spark, folder).snapshot())
+    return reports.lowest_grades_per_class(warehouse(spark, folder).snapshot_without_keys())
 
 
 def absence_streaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +178,7 @@ def absence_streaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attendance_grade_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.attendance_grade_correlation(warehouse(spark, folder).snapshot())
+    return reports.attendance_grade_correlation(warehouse(spark, folder).snapshot_without_keys())
 
 
 def cohort_by_subject_level(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,7 +187,7 @@ def cohort_by_subject_level(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checkpoint_gain_by_course(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.checkpoint_gain_by_course(warehouse(spark, folder).snapshot())
+    return reports.checkpoint_gain_by_course(warehouse(spark, folder).snapshot_without_keys())
 
 
 def class_median_grade(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from rollbook.operators.numbering import number_rows
 from rollbook.plans.long import item_headers
 
 
-def dim_student(stg_gradebook: DataFrame, stg_isat: DataFrame) -> DataFrame:
+def student_rows(stg_gradebook: DataFrame, stg_isat: DataFrame) -> DataFrame:
     """Gradebook (student_id, name) pairs linked to state ids by exact name.
 
     A name shared by k state ids gives k rows per student; students with no
@@ -26,9 +26,12 @@ def dim_student(stg_gradebook: DataFrame, stg_isat: DataFrame) -> DataFrame:
     """
     students = stg_gradebook.select("student_id", "student_name").distinct()
     state_ids = stg_isat.select("eduid", "student_name").distinct()
-    linked = students.join(state_ids, "student_name", "left").select("student_id", "student_name", "eduid")
+    return students.join(state_ids, "student_name", "left").select("student_id", "student_name", "eduid")
+
+
+def dim_student(stg_gradebook: DataFrame, stg_isat: DataFrame) -> DataFrame:
     keyed = number_rows(
-        linked,
+        student_rows(stg_gradebook, stg_isat),
         [F.col("student_id").asc(), F.col("eduid").asc_nulls_last(), F.col("student_name").asc()],
         "student_key",
     )
@@ -55,15 +58,17 @@ def dim_course(stg_gradebook: DataFrame) -> DataFrame:
     return keyed.select("course_key", "course_id", "subject", "grade_level")
 
 
-def dim_section(stg_gradebook: DataFrame, unique_sections: bool = False) -> DataFrame:
+def section_rows(stg_gradebook: DataFrame, unique_sections: bool = False) -> DataFrame:
     """One row per (course, section, teacher); with ``unique_sections`` one row per
     class carrying its least non-NULL teacher."""
     if unique_sections:
-        sections = stg_gradebook.groupBy("course_id", "section_id").agg(F.min("teacher_name").alias("teacher_name"))
-    else:
-        sections = stg_gradebook.select("course_id", "section_id", "teacher_name").distinct()
+        return stg_gradebook.groupBy("course_id", "section_id").agg(F.min("teacher_name").alias("teacher_name"))
+    return stg_gradebook.select("course_id", "section_id", "teacher_name").distinct()
+
+
+def dim_section(stg_gradebook: DataFrame, unique_sections: bool = False) -> DataFrame:
     keyed = number_rows(
-        sections,
+        section_rows(stg_gradebook, unique_sections),
         [F.col("course_id").asc(), F.col("section_id").asc(), F.col("teacher_name").asc_nulls_last()],
         "section_key",
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT, Settings
 from rollbook.plans import dimensions, facts, long, marts, snapshot, staging
@@ -95,11 +96,25 @@ class Warehouse:
             self.dim_student, self.dim_course, section, self.settings, include_nulls,
         )
 
+    def snapshot_without_keys(self, unique_sections: bool | None = None) -> DataFrame:
+        """The snapshot's rows for reports that use no surrogate key: the key columns
+        are NULL, so no dimension has to be numbered."""
+        if unique_sections is None:
+            unique_sections = self.settings.options.unique_sections
+        no_key = F.lit(None).cast("long")
+        return snapshot.student_snapshot(
+            self.stg_gradebook, self.stg_attendance, self.stg_isat,
+            dimensions.student_rows(self.stg_gradebook, self.stg_isat).withColumn("student_key", no_key),
+            self.stg_gradebook.select("course_id").distinct().withColumn("course_key", no_key),
+            dimensions.section_rows(self.stg_gradebook, unique_sections).withColumn("section_key", no_key),
+            self.settings,
+        )
+
     def class_summary(self, unique_sections: bool | None = None) -> DataFrame:
-        return marts.class_summary(self.snapshot(unique_sections=unique_sections), self.settings.thresholds)
+        return marts.class_summary(self.snapshot_without_keys(unique_sections), self.settings.thresholds)
 
-    def dashboard_rows(self, include_nulls: bool | None = None) -> DataFrame:
-        return marts.dashboard_rows(self.snapshot(include_nulls=include_nulls), self.settings.thresholds)
+    def dashboard_rows_without_keys(self) -> DataFrame:
+        return marts.dashboard_rows(self.snapshot_without_keys(), self.settings.thresholds)
 
     def dashboard(self, include_nulls: bool | None = None, severity_first: bool | None = None) -> DataFrame:
         if severity_first is None:

@@ -1,7 +1,7 @@
 """Packing documents into training sequences with lexically similar neighbours.
 
-Documents are spread over shards of bounded size. Each shard is tokenized and gets
-a BM25 index over its token ids. A seed document opens a window, its most telling
+Documents with similar words share a shard (see ``similar_shards``). Each shard gets a
+BM25 index over its token ids. A seed document opens a window, its most telling
 ids query the index, and the best unused documents that fit join the window; the
 gap that remains takes the beginning of the best one that does not fit, whose rest
 opens the next window. So only the last sequence of a shard is short.
@@ -20,6 +20,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.similar_shards import Shards, Sketch, common_terms, fit_shards
+
 # The byte-level BPE's split pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -30,6 +32,8 @@ class PackOptions:
     length: int = 2048  # tokens in a sequence
     end_id: int = 1  # closes each document
     shard_bytes: int = 16 << 20  # text in a shard, about
+    term_sample: int = 4096  # documents that tell how common each id is
+    shard_sample: int = 32  # documents for each shard that tell where its borders lie
     query_ids: int = 24  # ids of a seed that query the index
     neighbours: int = 32  # best documents tried whole before one is cut
     k1: float = 1.2
@@ -136,14 +140,26 @@ def packed_pieces(documents: DataFrame, vocabulary: str, options: PackOptions =
         ranks = f.read()
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
-    total = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    shards = -(-total // options.shard_bytes) or 1
+    docs = docs.withColumn("draw", F.xxhash64("doc_id", F.substring("text", 1, 64)))
+    count, total = docs.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
+    sketch, shards = None, Shards()
+    if (total or 0) > options.shard_bytes:
+        sketch, shards = _fit(docs, ranks, count, total, options)
+
+    def encode(batches):
+        encoding = _encoding(ranks)
+        for batch in batches:
+            ids = [np.array([*encoding.encode_ordinary(t.as_py()), options.end_id], "<u4") for t in batch.column("text")]
+            draws = batch.column("draw").to_numpy()
+            shard = shards.of(sketch.vectors(ids), draws) if sketch else np.zeros(len(ids), np.int64)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"), "ids": pa.array([x.tobytes() for x in ids], pa.binary()), "shard": shard,
+            })
 
     def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         number = shard.column("shard")[0].as_py()
-        encode = _encoding(ranks).encode_ordinary
-        ids = [np.array([*encode(t.as_py()), options.end_id], np.int32) for t in shard.column("text")]
+        ids = [np.frombuffer(x.as_py(), "<u4").astype(np.int32) for x in shard.column("ids")]
         doc, start, length, sequence, offset = (np.array(c, np.int64) for c in zip(*pack_shard(ids, options), strict=True))
         cut = [ids[d][s : s + n].astype("<u4").tobytes() for d, s, n in zip(doc, start, length, strict=True)]
         return pa.table({
@@ -156,5 +172,37 @@ def packed_pieces(documents: DataFrame, vocabulary: str, options: PackOptions =
             "offset": offset,
         })
 
-    shard = F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 64)), F.lit(shards))
-    return docs.withColumn("shard", shard).groupBy("shard").applyInArrow(pack, PIECES)
+    encoded = docs.mapInArrow(encode, "doc_id long, ids binary, shard long")
+    return encoded.groupBy("shard").applyInArrow(pack, PIECES)
+
+
+def _fit(docs: DataFrame, ranks: bytes, count: int, total: int, options: PackOptions) -> tuple[Sketch, Shards]:
+    """Learn from samples which terms are telling and where the shards' borders lie."""
+
+    def sample(size: float) -> DataFrame:
+        return docs.filter(F.pmod("draw", F.lit(1 << 30)) < int(min(1.0, size / count) * (1 << 30)))
+
+    def count_terms(batches):
+        encode = _encoding(ranks).encode_ordinary
+        for batch in batches:
+            terms, found = common_terms([encode(t.as_py()) for t in batch.column("text")])
+            yield pa.RecordBatch.from_pydict({"term": terms, "docs": found})
+
+    counts = sample(options.term_sample).mapInArrow(count_terms, "term long, docs long")
+    counts = counts.groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
+    sketch = Sketch.of_counts(counts["term"].to_numpy(), counts["docs"].to_numpy(), min(count, options.term_sample))
+
+    def sketches(batches):
+        encode = _encoding(ranks).encode_ordinary
+        for batch in batches:
+            vectors = sketch.vectors([encode(t.as_py()) for t in batch.column("text")])
+            yield pa.RecordBatch.from_pydict({
+                "draw": batch.column("draw"), "size": batch.column("size"), "vector": pa.array([v.tobytes() for v in vectors], pa.binary()),
+            })
+
+    rows = sample(options.shard_sample * total / options.shard_bytes).withColumn("size", F.octet_length("text") + 1)
+    rows = rows.mapInArrow(sketches, "draw long, size int, vector binary").toArrow()
+    rows = rows.sort_by([("draw", "ascending"), ("vector", "ascending")])
+    vectors = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.float32).reshape(rows.num_rows, -1)
+    sizes = rows["size"].to_numpy().astype(float)
+    return sketch, fit_shards(vectors, sizes * (total / max(sizes.sum(), 1)), options.shard_bytes)

@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from rollbook.llm.packing import PackOptions, pack_shard, packed_pieces
+from rollbook.llm.similar_shards import Sketch, common_terms, fit_shards
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
@@ -65,5 +66,25 @@ def test_neighbours_share_words():
     assert sum(len(topics) == 1 for topics in windows.values()) >= 0.8 * len(windows)
 
 
+def test_similar_documents_share_a_shard(spark):
+    rng = random.Random(4)
+    words = [[f"{a}{b}{topic}" for a in "bdfgk" for b in "aeiou"] for topic in ("lor", "min", "tas", "wup")]
+    rows = [(i, " ".join(rng.choices(words[i % 4], k=100))) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    size = sum(len(text) + 1 for _, text in rows)
+    topics = defaultdict(set)
+    for p in packed_pieces(df, RANKS, PackOptions(length=512, shard_bytes=size // 4)).collect():
+        topics[p.sequence_id >> 32].add(p.doc_id % 4)
+    assert len(topics) >= 4 and all(len(t) == 1 for t in topics.values())
+
+
+def test_many_copies_are_dealt_over_shards():
+    rng = np.random.default_rng(5)
+    ids = [np.arange(50)] * 600 + [rng.integers(50, 500, 50) for _ in range(200)]
+    vectors = Sketch.of_counts(*common_terms(ids), len(ids)).vectors(ids)
+    shards = fit_shards(vectors, np.ones(800), 100).of(vectors, np.arange(800))
+    assert np.bincount(shards).max() <= 150
+
+
 def test_empty_table(spark):
     assert packed_pieces(spark.createDataFrame([], "doc_id long, text string"), RANKS).collect() == []

@@ -1,7 +1,7 @@
 """Packing documents into training sequences with lexically similar neighbours.
 
 Documents with similar words share a shard (see ``similar_shards``). Each shard gets a
-BM25 index over its token ids. A seed document opens a window, its most telling
+BM25 index over its token ids. A seed document opens a window, all its
 ids query the index, and the best unused documents that fit join the window; the
 gap that remains takes the beginning of the best one that does not fit, whose rest
 opens the next window. So only the last sequence of a shard is short.
@@ -34,7 +34,6 @@ class PackOptions:
     shard_bytes: int = 16 << 20  # text in a shard, about
     term_sample: int = 4096  # documents that tell how common each id is
     shard_sample: int = 32  # documents for each shard that tell where its borders lie
-    query_ids: int = 24  # ids of a seed that query the index
     neighbours: int = 32  # best documents tried whole before one is cut
     k1: float = 1.2
     b: float = 0.75
@@ -63,18 +62,28 @@ class _Index:
         self.idf = np.log1p((len(ids) - df + 0.5) / (df + 0.5)).astype(np.float32)
         long = options.k1 * (1 - options.b + options.b * sizes / sizes.mean())
         weights = self.idf[terms] * counts * (options.k1 + 1) / (counts + long[docs])
-        order = np.argsort(terms, kind="stable")
-        self.docs, self.weights = docs[order], weights[order]
-        self.starts = np.concatenate(([0], np.cumsum(df)))
+        # An id of one document finds no other. Ids of many documents have a row of
+        # weights for all documents, which adds up faster than a list of documents.
+        common = df > max(1, len(ids) // 16)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((common.sum(), len(ids)), np.float32)
+        often = common[terms]
+        self.rows[self.row[terms[often]], docs[often]] = weights[often]
+        rare = ~often & (df[terms] > 1)
+        order = np.argsort(terms[rare], kind="stable")
+        self.docs, self.weights = docs[rare][order].astype(np.int64), weights[rare][order].astype(np.float64)
+        self.starts = np.concatenate(([0], np.cumsum(np.where(common | (df < 2), 0, df))))
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
         """The best unused documents, best first; ones that share nothing come last."""
         terms = self.terms[seed]
-        if len(terms) > self.options.query_ids:
-            terms = terms[np.argpartition(-self.idf[terms], self.options.query_ids)[: self.options.query_ids]]
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms]
-        docs = np.concatenate([self.docs[s] for s in spans])
-        scores = np.bincount(docs, np.concatenate([self.weights[s] for s in spans]), len(unused))
+        row = self.row[terms]
+        spans = [slice(a, b) for a, b in zip(self.starts[terms], self.starts[terms + 1], strict=True) if a < b]
+        scores = np.zeros(len(unused))
+        if spans:
+            docs, weights = (np.concatenate([x[s] for s in spans]) for x in (self.docs, self.weights))
+            scores += np.bincount(docs, weights, len(unused))
+        scores += self.rows[row[row >= 0]].sum(0)
         scores[~unused] = -1
         count = min(self.options.neighbours, len(scores) - 1)
         best = np.argpartition(-scores, count)[: count + 1]

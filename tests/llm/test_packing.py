@@ -66,6 +66,18 @@ def test_neighbours_share_words():
     assert sum(len(topics) == 1 for topics in windows.values()) >= 0.8 * len(windows)
 
 
+def test_ids_of_one_document_do_not_displace_shared_ones():
+    rng = np.random.default_rng(2)
+    own = iter(range(1000, 100_000))
+    topic = lambda i: rng.integers(100 * (i % 4), 100 * (i % 4) + 100, 60)
+    ids = [np.array([*topic(i), *(next(own) for _ in range(40)), 1], np.int32) for i in range(64)]
+    windows = defaultdict(set)
+    for doc, _, length, sequence, _ in pack_shard(ids, PackOptions(length=404)):
+        if length > 20:
+            windows[sequence].add(doc % 4)
+    assert sum(len(topics) == 1 for topics in windows.values()) >= 0.8 * len(windows)
+
+
 def test_similar_documents_share_a_shard(spark):
     rng = random.Random(4)
     words = [[f"{a}{b}{topic}" for a in "bdfgk" for b in "aeiou"] for topic in ("lor", "min", "tas", "wup")]

@@ -7,8 +7,8 @@ information of the two, as a share of the identifier's information content, is 1
 when the term occurs with that identifier alone and 0 when it tells nothing. Terms
 above a threshold are spans too, in the texts that hold the identifier.
 
-Evidence counts by context, a term with its neighbours, so that copies of one text
-are one piece of evidence. Only DataFrame functions are used; counts are summed
+Evidence counts by different texts, so that copies of one text are one piece of
+evidence, and a signature that many texts share is as many as there are texts. Only DataFrame functions are used; counts are summed
 before they are shuffled, and only words near identifiers of several texts are ever
 paired with them.
 """
@@ -32,7 +32,7 @@ _OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 @dataclass(frozen=True)
 class DisclosureOptions:
     threshold: float = 0.8  # share of an identifier's information that a term may tell
-    least_contexts: int = 3  # different surroundings in which the two must meet
+    least_texts: int = 3  # different texts in which the two must meet
 
 
 def _digits(match: Column) -> Column:
@@ -84,26 +84,23 @@ def _contents(documents: DataFrame) -> DataFrame:
 def disclosing_terms(held: DataFrame, texts: DataFrame, options: DisclosureOptions = DisclosureOptions()) -> DataFrame:
     """``(identifier, term, disclosure)`` for terms at or above the threshold.
 
-    ``held`` has a row of ``text`` and ``identifier`` for each text and identifier in
-    it, and ``texts`` every ``text`` of the corpus. Probabilities are shares of word
+    ``held`` has a row of ``blob`` (the text's hash), ``text`` and ``identifier`` for each
+    text and identifier in it, and ``texts`` every ``text`` of the corpus. Probabilities are shares of word
     occurrences: of the term's, those in texts with the identifier, against the share
     that these texts have of all words.
     """
-    common = held.groupBy("identifier").agg(F.count("*").alias("texts")).filter(F.col("texts") >= options.least_contexts)
-    near = held.join(common, "identifier").select("identifier", _words(F.col("text")).alias("words"))
+    common = held.groupBy("identifier").agg(F.count("*").alias("texts")).filter(F.col("texts") >= options.least_texts)
+    near = held.join(common, "identifier").select("identifier", "blob", _words(F.col("text")).alias("words"))
     reach = near.groupBy("identifier").agg(F.sum(F.size("words")).alias("reach"))
-    pairs = F.transform(
-        "words",
-        lambda w, i: F.struct(w.alias("term"), F.xxhash64(F.get("words", i - 1), F.get("words", i + 1)).alias("context")),
-    )
     met = (
-        near.select("identifier", F.explode(pairs).alias("w"))
-        .filter("not contains(w.term, identifier) and not contains(identifier, w.term)")
-        .groupBy("identifier", "w.term", "w.context")
+        near.select("identifier", "blob", F.explode("words").alias("term"))
+        .filter("not contains(term, identifier) and not contains(identifier, term)")
+        .groupBy("identifier", "term", "blob")
         .agg(F.count("*").alias("times"))
         .groupBy("identifier", "term")
-        .agg(F.sum("times").alias("together"), F.count("*").alias("contexts"))
-        .filter(F.col("contexts") >= options.least_contexts)
+        .agg(F.sum("times").alias("together"), F.count("*").alias("texts"))
+        .filter(F.col("texts") >= options.least_texts)
+        .drop("texts")
     )
     frequency = texts.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("times"))
     total = texts.agg(F.sum(F.size(_words(F.col("text")))).alias("total"))

@@ -3,8 +3,9 @@
 A page is cut into blocks at its block-level tags. Each block is described by its
 words, the share of them inside links, the same of the blocks before and after, and
 whether the nearest telling element around it is an article or something beside one
-(a menu, footer, sidebar, notice, advert, form or reader comments). A decision tree
-grown on the labelled blocks below decides which blocks are main text.
+(a menu, footer, sidebar, notice, advert, form or reader comments). A form or an
+element named like one of these that holds most of the page's words is only a wrapper
+and says nothing, unless an article stands outside of it. A decision tree grown on the labelled blocks below decides which blocks are main text.
 """
 
 from __future__ import annotations
@@ -90,6 +91,7 @@ _BLOCKS = frozenset(
 )
 _UNSEEN = frozenset("script style noscript template title head svg math iframe object select textarea button datalist".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_HEAD = frozenset("html head title base link meta style script noscript template".split())
 _BESIDE = frozenset("nav footer aside form menu dialog".split())
 _MARK = re.compile(
     r"(?:^|[^a-z])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|notice|popup|modal"
@@ -98,63 +100,114 @@ _MARK = re.compile(
 )
 
 
+class _Element:
+    """An element that may tell what its text is; ``mark`` is what its names say."""
+
+    __slots__ = ("around", "tag", "mark", "comment", "words", "articles", "inside", "beside")
+
+    def __init__(self, around: _Element | None, tag: str, attrs: list[tuple[str, str | None]]):
+        self.around, self.tag = around, tag
+        self.mark = tag not in ("body", "html") and any(
+            value and name in ("class", "id", "role") and _MARK.search(value.lower()) for name, value in attrs
+        )
+        self.comment = any(value and "comment" in value.lower() for _, value in attrs)
+        self.words = self.articles = 0  # all words in it, and those of them in articles
+        self.inside, self.beside = 0, False  # beside: it or an element around it, other than a div, stands beside the text
+
+    def judge(self, words: int, articles: int) -> None:
+        """Set ``inside`` on a page of so many words, after the element around."""
+        around, beside = (self.around.inside, self.around.beside) if self.around else (0, False)
+        wrapper = 2 * self.words > words and self.articles == articles
+        if self.tag in ("article", "main"):
+            # A comment or a teaser can be an article too. A marked div around the
+            # main article is only a wrapper, such as one named for the page's layout.
+            self.inside = -1 if self.comment or beside else 1
+        elif self.tag in _BESIDE and not (self.tag == "form" and wrapper) or self.tag == "header" and around < 1:
+            self.inside = -1
+        else:
+            self.inside = -1 if self.mark and not wrapper else around
+        self.beside = beside or self.tag != "div" and self.inside < 0
+
+
 class _Blocks(HTMLParser):
-    """``blocks``: (text, words inside links, inside) in page order."""
+    """``blocks``: (text, words inside links, the element around) in page order."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, int]] = []  # elements and what they say of their text
+        self.blocks: list[tuple[str, int, _Element | None]] = []
+        self.elements: list[_Element] = []  # each after the one around it
+        self.open: list[_Element] = []
         self.parts: list[str] = []
         self.linked = self.unseen = self.links = 0
+        self.head = False
 
     def _cut(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append((text, self.linked, self.open[-1][1] if self.open else 0))
+                self.blocks.append((text, self.linked, self.open[-1] if self.open else None))
         self.parts, self.linked = [], 0
 
-    def _inside(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
-        around = self.open[-1][1] if self.open else 0
-        if tag in ("article", "main"):
-            # A comment or a teaser can be an article too. A marked div around the
-            # main article is only a wrapper, such as one named for the page's layout.
-            comment = any(value and "comment" in value.lower() for _, value in attrs)
-            return -1 if comment or any(t != "div" and mark < 0 for t, mark in self.open) else 1
-        if tag in _BESIDE or tag == "header" and around < 1:
-            return -1
-        if tag not in ("body", "html"):
-            for name, value in attrs:
-                if value and name in ("class", "id", "role") and _MARK.search(value.lower()):
-                    return -1
-        return around
+    def _end_head(self) -> None:
+        """What belongs to the body ends a head that was not closed."""
+        if self.head and self.unseen == 1:
+            self.head, self.unseen = False, 0
+
+    def judged(self) -> list[tuple[str, int, int]]:
+        """(text, words inside links, inside) of each block."""
+        total = 0
+        for text, _, element in self.blocks:
+            words = text.count(" ") + 1
+            total += words
+            if element:
+                element.words += words
+        for element in reversed(self.elements):
+            if element.tag in ("article", "main") and not element.comment:
+                element.articles = element.words
+            if element.around:
+                element.around.words += element.words
+                element.around.articles += element.articles
+        articles = sum(e.articles for e in self.elements if not e.around)
+        for element in self.elements:
+            element.judge(total, articles)
+        return [(text, linked, element.inside if element else 0) for text, linked, element in self.blocks]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _HEAD:
+            self._end_head()
         if tag in _BLOCKS:
             self._cut()
             if tag == "body":
-                self.unseen = 0  # a head that was not closed ends here
+                self.head, self.unseen = False, 0
         elif tag == "br":
             self.parts.append(" ")
         if tag in _VOID:
             return
+        if tag == "head":
+            if self.head:
+                return
+            self.head = True
         self.unseen += tag in _UNSEEN
         self.links += tag == "a"
         if tag in _BLOCKS and tag not in ("p", "li", "td", "tr", "dd", "dt") or attrs:
-            self.open.append((tag, self._inside(tag, attrs)))
+            self.open.append(_Element(self.open[-1] if self.open else None, tag, attrs))
+            self.elements.append(self.open[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._cut()
-        self.unseen = max(0, self.unseen - (tag in _UNSEEN))
+        if tag != "head" or self.head:
+            self.unseen = max(0, self.unseen - (tag in _UNSEEN))
+        self.head = self.head and tag != "head"
         self.links = max(0, self.links - (tag == "a"))
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.head and not data.isspace():
+            self._end_head()
         if not self.unseen:
             self.parts.append(data)
             if self.links:
@@ -167,9 +220,10 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
     parser.feed(html)
     parser.close()
     parser._cut()
-    texts = [t for t, _, _ in parser.blocks]
+    blocks = parser.judged()
+    texts = [t for t, _, _ in blocks]
     out = np.zeros((len(texts) + 2, len(FEATURES)))
-    for i, (text, linked, inside) in enumerate(parser.blocks, 1):
+    for i, (text, linked, inside) in enumerate(blocks, 1):
         words = text.count(" ") + 1
         out[i, :2] = words, min(1.0, linked / words)
         out[i, 6] = inside

@@ -26,6 +26,7 @@ from rollbook.session import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = "A-Za-z0-9._%+-"
+_MARK = "\uFFFF"  # no character: marks words inside a span
 _OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 
@@ -74,6 +75,24 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
+def _marked_words(text: Column, found: Column) -> Column:
+    """The words of ``text``, with ``_MARK`` in those that a span of ``found`` touches."""
+    begin = F.struct(F.lit(0).alias("reached"), F.array().cast("array<string>").alias("parts"))
+
+    def step(so_far: Column, span: Column) -> Column:
+        start = F.greatest(so_far["reached"], span["start"])  # spans may overlap
+        end = F.greatest(so_far["reached"], span["end"])
+        kept = F.substring(text, so_far["reached"] + 1, start - so_far["reached"])
+        inside = F.regexp_replace(F.substring(text, start + 1, end - start), r"([\x20\x09-\x0D])", f"$1{_MARK}")
+        parts = F.concat(so_far["parts"], F.array(kept, F.when(end > start, F.concat(F.lit(_MARK), inside)).otherwise("")))
+        return F.struct(end.alias("reached"), parts.alias("parts"))
+
+    def finish(so_far: Column) -> Column:
+        return F.array_join(F.array_append(so_far["parts"], F.substring(text, so_far["reached"] + 1, F.char_length(text))), "")
+
+    return _words(F.aggregate(found, begin, step, finish))
+
+
 def _contents(documents: DataFrame) -> DataFrame:
     """``(doc_id, blob, text, found)`` with the spans of direct identifiers."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -84,21 +103,21 @@ def _contents(documents: DataFrame) -> DataFrame:
 def disclosing_terms(held: DataFrame, texts: DataFrame, options: DisclosureOptions = DisclosureOptions()) -> DataFrame:
     """``(identifier, term, disclosure)`` for terms at or above the threshold.
 
-    ``held`` has a row of ``blob`` (the text's hash), ``text`` and ``identifier`` for each
-    text and identifier in it, and ``texts`` every ``text`` of the corpus. Probabilities are shares of word
+    ``held`` has a row of ``blob`` (the text's hash), ``text``, ``found`` (its spans) and
+    ``identifier`` for each text and identifier in it, and ``texts`` every ``text`` of the corpus. Probabilities are shares of word
     occurrences: of the term's, those in texts with the identifier, against the share
     that these texts have of all words.
     """
     common = held.groupBy("identifier").agg(F.count("*").alias("texts")).filter(F.col("texts") >= options.least_texts)
-    near = held.join(common, "identifier").select("identifier", "blob", _words(F.col("text")).alias("words"))
+    near = held.join(common, "identifier").select("identifier", "blob", _marked_words(F.col("text"), F.col("found")).alias("words"))
     reach = near.groupBy("identifier").agg(F.sum(F.size("words")).alias("reach"))
     met = (
-        near.select("identifier", "blob", F.explode("words").alias("term"))
-        .filter("not contains(term, identifier) and not contains(identifier, term)")
+        near.select("identifier", "blob", F.explode("words").alias("word"))
+        .withColumn("term", F.replace("word", F.lit(_MARK), F.lit("")))
         .groupBy("identifier", "term", "blob")
-        .agg(F.count("*").alias("times"))
+        .agg(F.count("*").alias("times"), F.bool_or(~F.contains("word", F.lit(_MARK))).alias("outside"))
         .groupBy("identifier", "term")
-        .agg(F.sum("times").alias("together"), F.count("*").alias("texts"))
+        .agg(F.sum("times").alias("together"), F.count_if("outside").alias("texts"))
         .filter(F.col("texts") >= options.least_texts)
         .drop("texts")
     )
@@ -134,14 +153,18 @@ def personal_data(documents: DataFrame, options: DisclosureOptions = DisclosureO
     contents = _contents(documents)
     rows = contents.select("doc_id", "blob", "found").checkpoint()
     identifiers = F.array_distinct(F.transform("found", lambda s: s["match"]))
-    held = contents.filter("size(found) > 0").select("blob", "text", F.explode(identifiers).alias("identifier"))
+    held = contents.filter("size(found) > 0").select("blob", "text", "found", F.explode(identifiers).alias("identifier"))
     terms = disclosing_terms(held, contents.select("text"), options)
+
+    def apart(term: Column) -> Column:
+        return ~F.exists("found", lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"]))
+
     more = (
         held.dropDuplicates(["blob", "identifier"])
         .join(terms, "identifier")
         .groupBy("blob")
-        .agg(F.first("text").alias("text"), F.sort_array(F.collect_set("term")).alias("terms"))
-        .select("blob", _term_spans(F.col("text"), F.col("terms")).alias("more"))
+        .agg(F.first("text").alias("text"), F.first("found").alias("found"), F.sort_array(F.collect_set("term")).alias("terms"))
+        .select("blob", F.filter(_term_spans(F.col("text"), F.col("terms")), apart).alias("more"))
     )
     found = F.when(F.col("more").isNull(), F.col("found")).otherwise(F.array_sort(F.concat("found", "more")))
     return rows.join(more, "blob", "left").select("doc_id", "blob", found.alias("found"))

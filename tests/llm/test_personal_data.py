@@ -78,6 +78,15 @@ def test_names_in_a_fixed_signature(spark):
     assert all(terms[i] == (["Jane", "Doe"] if i < 10 else []) for i in terms)
 
 
+def test_user_name_that_stands_alone(spark):
+    filler = lambda i: " ".join(f"w{(i * 7 + k) % 90}" for k in range(12))
+    rows = [(i, f"jdoe42 {filler(i)} jdoe42@mail.example or +1 (017) 555-7713") for i in range(5)]
+    rows += [(10 + i, f"{filler(i)} or") for i in range(80)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    terms = {r.doc_id: [s["match"] for s in r.found if s["kind"] == "term"] for r in personal_data(df).collect()}
+    assert all(terms[i] == (["jdoe42"] if i < 10 else []) for i in terms)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data_report(empty).collect() == sanitised_documents(empty).collect() == []

@@ -38,11 +38,14 @@ def lexical_variety(words: Column) -> Column:
     return F.when(F.size(words) > 1, F.greatest(ratio, F.lit(0.05))).otherwise(1.0)
 
 
-def _sized(documents: DataFrame, options: MixOptions) -> DataFrame:
+def _sized(documents: DataFrame, options: MixOptions, carried: list[Column]) -> DataFrame:
     words = F.regexp_extract_all(F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))), F.lit(WORD), F.lit(0))
     rows = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), words.alias("words")
-    ).select("doc_id", "source", F.size("words").cast("long").alias("size"), lexical_variety(F.col("words")).alias("weight"))
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), words.alias("words"), *carried
+    )
+    rows = rows.select(
+        "*", F.size("words").cast("long").alias("size"), lexical_variety(F.col("words")).alias("weight")
+    ).drop("words")
     draw = (F.pmod(F.xxhash64(F.lit(options.seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     rows = rows.withColumn("key", -F.log(draw) / F.col("weight"))
     return rows.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * options.key_ranges)).drop("weight")
@@ -86,8 +89,14 @@ def mixture(documents: DataFrame, options: MixOptions = MixOptions()) -> DataFra
     after the others, and rows that repeat a ``doc_id`` draw the same key. The same
     rows always give the same mix. Other columns are ignored.
     """
+    return _mixture(documents, options, whole_rows=False)
+
+
+def _mixture(documents: DataFrame, options: MixOptions, whole_rows: bool) -> DataFrame:
+    """``mixture``, with the document itself as ``row`` if ``whole_rows``."""
     ensure_checkpoint_dir(documents.sparkSession)
-    sized = _sized(documents, options).checkpoint()
+    carried = [F.struct("*").alias("row")] if whole_rows else []
+    sized = _sized(documents, options, carried).checkpoint()
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")), options)
     running = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -105,8 +114,9 @@ def mixture(documents: DataFrame, options: MixOptions = MixOptions()) -> DataFra
         "s.*", "range_size", "before", "source_size", "target", "epochs", "budget"
     )
     ends_here = F.expr("before < budget and before + range_size > budget")
+    ties = ["row.text"] if whole_rows else []
     by_key = (
-        Window.partitionBy("source").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("source").orderBy("key", "doc_id", "size", *ties).rowsBetween(Window.unboundedPreceding, -1)
     )
     reached = F.col("before") + F.coalesce(F.sum("size").over(by_key), F.lit(0))
     cut = rows.filter(ends_here).withColumn("sampled", reached + F.col("size") / 2 <= F.col("budget"))
@@ -120,13 +130,12 @@ def mixture(documents: DataFrame, options: MixOptions = MixOptions()) -> DataFra
         "target",
         copies.alias("copies"),
         (copies * F.col("size")).alias("taken"),
+        *(["row"] if whole_rows else []),
     )
 
 
 def mixed_documents(documents: DataFrame, options: MixOptions = MixOptions()) -> DataFrame:
-    """``documents`` as the mix takes them: each row as often as it has copies.
-    Rows that repeat a ``doc_id`` are taken as often as the least taken of them."""
-    copies = mixture(documents, options).groupBy("doc_id").agg(F.min("copies").alias("copies")).filter("copies > 0")
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
-    taken = rows.join(copies, rows["id"].eqNullSafe(copies["doc_id"]))
+    """``documents`` as the mix takes them: each row as often as it has copies itself,
+    also where ``doc_id`` repeats or is NULL."""
+    taken = _mixture(documents, options, whole_rows=True).filter("copies > 0")
     return taken.select("row", F.explode(F.expr("sequence(1, copies)"))).select("row.*")

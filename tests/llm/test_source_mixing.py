@@ -80,6 +80,14 @@ def test_documents_repeat_as_often_as_taken(spark):
     assert counts == copies
 
 
+def test_rows_without_an_id_of_their_own_are_taken_by_themselves(spark):
+    rows = [(None if i % 2 else 7, f"w{i} " * (1 + i % 5), "ab"[i % 3 == 0], "", 0) for i in range(90)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    want = sum(r.taken for r in mixture(df).collect())
+    got = sum(len(r.text.split()) for r in mixed_documents(df).collect())
+    assert want > 0 and abs(got - want) <= 10  # equal keys may fall in another order
+
+
 def test_empty_table_and_texts(spark):
     assert mixture(spark.createDataFrame([], SCHEMA)).collect() == []
     got = mixture(spark.createDataFrame([(1, None, None, "", 0), (None, "", "a", "", 0)], SCHEMA)).collect()

@@ -22,6 +22,7 @@ from rollbook.llm import (
     secret_ledger,
     shingle_join,
     source_mixing,
+    token_counts,
 )
 from rollbook.session import new_output_dir
 from rollbook.sources.tables import read_table
@@ -98,3 +99,11 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition measures of each document, and whether it is kept."""
     return repetition.repetition_report(read_table(spark, folder, "documents"))
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of each document in the lower-case word vocabulary of the
+    folder that TOKENIZER_DIR names, with a cache that starts with this run."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    vocabulary = token_counts.Vocabulary.read(path, words_only=True)
+    return token_counts.token_counts(read_table(spark, folder, "documents"), vocabulary, new_output_dir(spark, "token-counts"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.plans import audits, extract, layouts, long, marts, publish, reports, serving, staging
+from rollbook.plans import audits, changes, data_tests, extract, history, layouts, linking, long, marts, publish, reports, serving, staging
 from rollbook.plans.warehouse import Warehouse
 from rollbook.session import new_output_dir
 from rollbook.sources.tables import SOURCE_TABLES, read_school_tables, read_table
@@ -277,13 +277,33 @@ def page_fetch_audit(spark: SparkSession, folder: str) -> DataFrame:
     return extract.page_fetch_audit(read_table(spark, folder, "api_pages"))
 
 
+# Extract runs over the term
+def score_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores added, changed or removed between the extract runs of each source."""
+    return changes.score_changes(read_table(spark, folder, "api_pages"), read_table(spark, folder, "gradebook").schema)
+
+
+def section_roster_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Students who moved to another section or teacher between extract runs."""
+    return changes.roster_changes(read_table(spark, folder, "term_pages"), read_table(spark, folder, "gradebook").schema)
+
+
+def student_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Record the snapshot of every extract run of the term and report each enrollment's course through them."""
+    kept = history.SnapshotHistory(new_output_dir(spark, "snapshot_history"))
+    schemas = {name: read_table(spark, folder, name).schema for name in SOURCE_TABLES}
+    history.record_builds(read_table(spark, folder, "term_pages"), schemas, kept)
+    return history.enrollment_history(spark, kept)
+
+
 # Serving
 def attendance_filtered(spark: SparkSession, folder: str) -> DataFrame:
     return serving.attendance_page(read_table(spark, folder, "attendance"), course_id="VRT-MATH-9", limit=1000, offset=500)
 
 
 def gradebook_filtered(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.gradebook_page(read_table(spark, folder, "gradebook"), course_id="VRT-MATH-9", limit=1000, offset=2000)
+    gradebook = staging.clean_gradebook(read_table(spark, folder, "gradebook"))
+    return serving.gradebook_page(gradebook, course_id="VRT-MATH-9", limit=1000, offset=2000)
 
 
 def isat_filtered(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,6 +362,22 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return publish.build_report(spark, publish.build_warehouse(warehouse(spark, folder), root))
 
 
+def materialize_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the three sources from their stored pages, rebuild every model and report all relations."""
+    schemas = {name: read_table(spark, folder, name).schema for name in SOURCE_TABLES}
+    return publish.materialize(read_table(spark, folder, "api_pages"), schemas, new_output_dir(spark, "publication"))
+
+
+def warehouse_data_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated business keys, missing keys and keys without a dimension row in the star schema."""
+    return data_tests.run_data_tests(warehouse(spark, folder).stored_models())
+
+
+def state_record_link(spark: SparkSession, folder: str) -> DataFrame:
+    """The school student of each state-test record."""
+    return linking.linked_state_records(read_table(spark, folder, "isat"), read_table(spark, folder, "gradebook"))
+
+
 # Spark SQL, run over the registered warehouse views.
 AT_RISK_BY_SUBJECT_SQL = """
 SELECT c.subject, c.grade_level, count(*) AS enrollments,

@@ -64,3 +64,17 @@ def number_rows_with_total(df: DataFrame, order: Sequence[Column], name: str) ->
 def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """``df`` with ``name`` numbering its rows 1..N by ``order``; ties in any order."""
     return number_rows_with_total(df, order, name).frame
+
+
+def number_rows_within(df: DataFrame, groups: Sequence[Column], order: Sequence[Column], name: str) -> DataFrame:
+    """``df`` with ``name`` numbering the rows of each group 1..N by ``order``. All rows
+    are numbered in one order, so a group may be of any size; each group's numbers then
+    start from its first."""
+    keys = [f"__group{i}" for i in range(len(groups))]
+    grouped = df.select("*", *[g.alias(k) for g, k in zip(groups, keys, strict=True)])
+    numbered = number_rows(grouped, [*map(F.col, keys), *order], name)
+    first = numbered.groupBy(*keys).agg(F.min(name).alias(_BEFORE))
+    same = [numbered[k].eqNullSafe(first[k]) for k in keys]
+    return numbered.join(first, same).select(
+        *[numbered[c] for c in df.columns], (F.col(name) - F.col(_BEFORE) + 1).alias(name)
+    )

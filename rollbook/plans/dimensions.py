@@ -8,7 +8,7 @@ the number of columns and calendar days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.config import Term
@@ -18,6 +18,19 @@ from rollbook.operators.numbering import number_rows
 from rollbook.plans.long import item_headers
 
 
+# Orders in which the keys of the large dimensions are dealt out.
+def student_order() -> list[Column]:
+    return [F.col("student_id").asc(), F.col("eduid").asc_nulls_last(), F.col("student_name").asc()]
+
+
+def course_order() -> list[Column]:
+    return [F.col("course_id").asc()]
+
+
+def section_order() -> list[Column]:
+    return [F.col("course_id").asc(), F.col("section_id").asc(), F.col("teacher_name").asc_nulls_last()]
+
+
 def student_rows(stg_gradebook: DataFrame, stg_isat: DataFrame) -> DataFrame:
     """Gradebook (student_id, name) pairs linked to state ids by exact name.
 
@@ -32,7 +45,7 @@ def student_rows(stg_gradebook: DataFrame, stg_isat: DataFrame) -> DataFrame:
 def dim_student(stg_gradebook: DataFrame, stg_isat: DataFrame) -> DataFrame:
     keyed = number_rows(
         student_rows(stg_gradebook, stg_isat),
-        [F.col("student_id").asc(), F.col("eduid").asc_nulls_last(), F.col("student_name").asc()],
+        student_order(),
         "student_key",
     )
     return keyed.select("student_key", "student_id", "student_name", "eduid")
@@ -54,7 +67,7 @@ def dim_course(stg_gradebook: DataFrame) -> DataFrame:
         F.split_part(F.col("course_id"), F.lit("-"), F.lit(2)).alias("subject"),
         parse_grade_level(F.col("course_id")).alias("grade_level"),
     )
-    keyed = number_rows(courses, [F.col("course_id").asc()], "course_key")
+    keyed = number_rows(courses, course_order(), "course_key")
     return keyed.select("course_key", "course_id", "subject", "grade_level")
 
 
@@ -69,7 +82,7 @@ def section_rows(stg_gradebook: DataFrame, unique_sections: bool = False) -> Dat
 def dim_section(stg_gradebook: DataFrame, unique_sections: bool = False) -> DataFrame:
     keyed = number_rows(
         section_rows(stg_gradebook, unique_sections),
-        [F.col("course_id").asc(), F.col("section_id").asc(), F.col("teacher_name").asc_nulls_last()],
+        section_order(),
         "section_key",
     )
     return keyed.select("section_key", "course_id", "section_id", "teacher_name")

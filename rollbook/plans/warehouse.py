@@ -122,3 +122,17 @@ class Warehouse:
         return marts.student_dashboard(
             self.snapshot(include_nulls=include_nulls), self.settings.thresholds, severity_first
         )
+
+    def stored_models(self) -> dict[str, DataFrame]:
+        """Dimensions, facts and the snapshot by the names they are published under."""
+        return {
+            "dim_student": self.dim_student,
+            "dim_course": self.dim_course,
+            "dim_section": self.dim_section,
+            "dim_assignment": self.dim_assignment,
+            "dim_date": self.dim_date,
+            "fct_grade": self.fact_grade(),
+            "fct_attendance": self.fact_attendance(),
+            "fct_assessment": self.fact_assessment(),
+            "fct_student_snapshot": self.snapshot(),
+        }

@@ -16,6 +16,10 @@ Usage::
     df = (spark.read.format("paged_records").schema(schema)
           .option("url", "https://sis.example/api").option("endpoint", "gradebook").load())
 
+With ``option("parameters", "course_id,teacher")``, which names the columns that the API
+takes as filters, equalities of a DataFrame's own ``filter`` travel as well.
+``read_records`` sets this up.
+
 Executors import this module, so the package must be installed where they run.
 """
 
@@ -24,9 +28,11 @@ from __future__ import annotations
 import json
 import urllib.parse
 import urllib.request
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, InputPartition
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, IntegerType, LongType, StringType, StructType
 
 DEFAULT_PAGE_SIZE = 500
@@ -101,6 +107,25 @@ class PagedRecordsReader(DataSourceReader):
                 yield tuple(convert(record.get(name)) for name, convert in converters)
 
 
+class FilteringReader(PagedRecordsReader):
+    """Sends the query's own equality filters on ``parameters`` with every request."""
+
+    def __init__(self, schema: StructType, options: dict):
+        super().__init__(schema, options)
+        self.parameters = {p.strip() for p in options["parameters"].split(",")}
+
+    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        """Yields the filters that Spark has to apply itself. The API takes 0 and ''
+        for no filter, so these are among them."""
+        for f in filters:
+            name = f.attribute[0] if isinstance(f, EqualTo) and len(f.attribute) == 1 else None
+            plain = isinstance(f, EqualTo) and isinstance(f.value, (str, int)) and f.value not in (0, "", "0")
+            if name in self.parameters and plain and self.filters.get(name, str(f.value)) == str(f.value):
+                self.filters[name] = str(f.value)
+            else:
+                yield f
+
+
 class PagedRecordsSource(DataSource):
     """``spark.read.format("paged_records")``; the schema must be given."""
 
@@ -112,4 +137,16 @@ class PagedRecordsSource(DataSource):
         raise ValueError("paged_records needs a declared schema: spark.read.format(...).schema(schema)")
 
     def reader(self, schema: StructType) -> PagedRecordsReader:
-        return PagedRecordsReader(schema, dict(self.options))
+        options = {k.lower(): v for k, v in self.options.items()}
+        return (FilteringReader if options.get("parameters") else PagedRecordsReader)(schema, options)
+
+
+def read_records(
+    spark: SparkSession, url: str, endpoint: str, schema: StructType, parameters: Sequence[str] = (), **options: object
+) -> DataFrame:
+    """The records of ``endpoint``; equality filters on ``parameters`` are sent with the
+    requests. Registers the source and lets the session push filters into it."""
+    spark.dataSource.register(PagedRecordsSource)
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    reader = spark.read.format("paged_records").schema(schema).option("url", url).option("endpoint", endpoint)
+    return reader.options(parameters=",".join(parameters), **options).load()

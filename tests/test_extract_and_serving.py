@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook import jobs
 from rollbook.plans import extract, serving
 from rollbook.plans.staging import clean_gradebook
 from rollbook.sources.pages import IncompleteExtract, extract_endpoint
@@ -118,3 +119,12 @@ def test_a_source_without_a_readable_newest_run_fails(spark):
             extract_endpoint(_pages(spark, [good, earlier, newest]), "isat", schema)
     again = ("B", "isat", 2, 0, 2, None, 200, _body(1, 0, 1))
     assert extract_endpoint(_pages(spark, [good, earlier, only_errors, cut_off, again]), "isat", schema).count() == 2
+
+
+def test_served_gradebook_pages_have_no_nan(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    scores = [f.name for f in read_table(spark, folder, "gradebook").schema if f.dataType.simpleString() == "double"]
+    nan = " or ".join(f"isnan({c})" for c in scores)
+    assert read_table(spark, folder, "gradebook").filter(f"course_id = 'VRT-MATH-9' and ({nan})").count() > 0
+    served = jobs.gradebook_filtered(spark, folder)
+    assert served.count() == 1000 and served.filter(nan).isEmpty()

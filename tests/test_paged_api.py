@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from rollbook.sources.paged_api import PagedRecordsSource, request_url
+from rollbook.sources.paged_api import PagedRecordsSource, read_records, request_url
 from rollbook.sources.tables import read_table
 
 
@@ -90,3 +90,26 @@ def test_changed_total_fails_the_read(spark, gradebook):
           .option("endpoint", "gradebook").option("pageSize", "100").load())
     with pytest.raises(Exception, match="total changed"):
         df.collect()
+
+
+def test_equality_filters_of_the_query_are_sent(spark, gradebook):
+    schema, records = gradebook
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Only requests with the course's name have a response.
+    matches = render_pages(folder, "gradebook", records, 100, {"course_id": "VRT-MATH-9"})
+    rows = []
+    for pages_per_task in (1, 3, 50):
+        df = read_records(spark, "file://" + folder, "gradebook", schema, ["course_id", "teacher"], pageSize=100, pagesPerTask=pages_per_task)
+        chosen = df.filter("course_id = 'VRT-MATH-9' and section_id = 'SEC-01'")
+        rows.append(sorted(map(str, chosen.collect())))
+    assert rows[0] == rows[1] == rows[2]
+    assert len(rows[0]) == sum(r["section_id"] == "SEC-01" for r in matches) > 0
+
+
+def test_values_that_the_api_ignores_are_filtered_by_spark(spark, gradebook):
+    schema, records = gradebook
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    render_pages(folder, "gradebook", records[:250], 100)
+    df = read_records(spark, "file://" + folder, "gradebook", schema, ["student_id", "teacher"], pageSize=100)
+    assert df.filter("student_id = 0").count() == 0
+    assert df.filter("teacher = ''").count() == 0

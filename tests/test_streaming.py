@@ -83,3 +83,24 @@ def test_monitor_counts_late_rows(spark, page_rows):
         f, e = want.get(k, (0, 0))
         want[k] = (f + 1, e + (r.status_code != 200))
     assert got == want
+
+
+def test_a_page_with_an_unreadable_body_is_missing(spark, page_rows):
+    pages, record_schema = page_rows
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, paths = os.path.join(root, "landing"), streams.StreamPaths(os.path.join(root, "state"))
+    land = lambda stream, p: streams.land_latest_complete_runs(stream, "gradebook", record_schema, p)
+    newer = pages.filter("run_id = 1002 and endpoint = 'gradebook'")
+    first = F.col("page_offset") == 0
+    _drop(pages.filter("run_id = 1001"), landing, "a")
+    _drop(newer.withColumn("body", F.when(first, F.expr("left(body, 1000)")).otherwise(F.col("body"))), landing, "b")
+    _run(spark, land, landing, paths, pages.schema)
+    older = extract_endpoint(pages.filter("run_id = 1001"), "gradebook", record_schema)
+    landed = streams.landed_records(spark, paths, record_schema)
+    assert landed.count() == older.count() and landed.exceptAll(older).isEmpty()
+    # The page arrives again, whole.
+    _drop(newer.filter(first), landing, "c")
+    _run(spark, land, landing, paths, pages.schema)
+    expected = extract_endpoint(pages, "gradebook", record_schema)
+    landed = streams.landed_records(spark, paths, record_schema)
+    assert landed.count() == expected.count() and landed.exceptAll(expected).isEmpty()

@@ -476,8 +476,9 @@ def incremental_snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     stored = incremental.StoredSnapshot(new_output_dir(spark, "snapshot"))
     incremental.store_snapshot(first_extract(spark, folder), stored)
-    incremental.refresh_snapshot(warehouse(spark, folder), stored)
-    return incremental.read_snapshot(spark, stored)
+    current = warehouse(spark, folder)
+    incremental.refresh_snapshot(current, stored)
+    return incremental.read_snapshot(current, stored)
 
 
 def _at_risk_by_subject_equivalent_sql() -> str:

@@ -10,7 +10,7 @@ from rollbook import jobs
 from rollbook.operators.graph import hub_components
 from rollbook.plans import audits, incremental, layouts, learning, marts, publish
 from rollbook.plans.warehouse import Warehouse
-from rollbook.sources.tables import read_school_tables, read_table
+from rollbook.sources.tables import SchoolTables, read_school_tables, read_table
 
 
 def test_components_match_union_find(spark, folder):
@@ -104,12 +104,28 @@ def test_incremental_refresh_equals_rebuild(spark):
     current = jobs.warehouse(spark, folder)
     changed = incremental.refresh_snapshot(current, stored)
     assert changed > 0
-    refreshed = incremental.read_snapshot(spark, stored)
+    refreshed = incremental.read_snapshot(current, stored)
     rebuilt = current.snapshot()
     assert refreshed.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(refreshed).isEmpty()
     assert incremental.refresh_snapshot(current, stored) == 0
 
 
+def test_one_new_student_recomputes_only_their_rows(spark, small_folder):
+    tables = read_school_tables(spark, small_folder)
+    stored = incremental.StoredSnapshot(os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "snap"))
+    incremental.store_snapshot(Warehouse(tables), stored)
+    # A made-up student whose id comes before all others, so that every student key moves up,
+    # in a course that comes before all others.
+    row = tables.gradebook.filter("teacher is not null").limit(1)
+    new = row.withColumns({"student_id": F.lit(1).cast("long"), "student_name": F.lit("Aa New"), "course_id": F.lit("A0-ART-1")})
+    current = Warehouse(SchoolTables(tables.attendance, tables.gradebook.unionByName(new.checkpoint()), tables.isat))
+    assert incremental.refresh_snapshot(current, stored) == 1
+    newest = max(f for f in os.listdir(stored.rows) if f.startswith("refresh="))
+    assert spark.read.parquet(f"{stored.rows}/{newest}").select("bucket").distinct().count() == 1
+    refreshed, rebuilt = incremental.read_snapshot(current, stored), current.snapshot()
+    assert refreshed.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(refreshed).isEmpty()
+
+
 def test_replacing_adds_a_version_and_keeps_the_old_one(spark):
     from rollbook.sources.sinks import read_current, replace_table
 

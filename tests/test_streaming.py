@@ -104,3 +104,31 @@ def test_a_page_with_an_unreadable_body_is_missing(spark, page_rows):
     expected = extract_endpoint(pages, "gradebook", record_schema)
     landed = streams.landed_records(spark, paths, record_schema)
     assert landed.count() == expected.count() and landed.exceptAll(expected).isEmpty()
+
+
+def _files_read(df):
+    """Source or bucket folders of the files that a plan opens."""
+    return {part for path in df.inputFiles() for part in path.split("/") if part.startswith(("source_id=", "run_id=", "bucket="))}
+
+
+def test_a_batch_reads_only_what_it_touches(spark, page_rows):
+    pages, record_schema = page_rows
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, paths = os.path.join(root, "landing"), streams.StreamPaths(os.path.join(root, "state"))
+    renamed = pages.withColumn("source_id", F.concat("source_id", F.lit("-b")))
+    _drop(pages, landing, "a")
+    _drop(renamed.filter("run_id = 1001"), landing, "b")
+    _run(spark, lambda s, p: streams.land_latest_complete_runs(s, "gradebook", record_schema, p), landing, paths, pages.schema)
+    source = renamed.first()["source_id"]
+    touched = F.col("source_id") == source
+    store = streams._in_batches(pages.schema)
+    assert len(_files_read(spark.read.schema(store).parquet(paths.table("pages")))) == 4
+    for table in ("heads", "pages"):
+        rows = streams._read_batches(spark, paths.table(table), store, touched)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(source_id" in plan and f"= {source}" in plan
+    # A later batch without a new complete run lands nothing again.
+    before = os.listdir(paths.table("raw"))
+    _drop(renamed.filter("run_id = 1002 and page_offset > 0"), landing, "c")
+    _run(spark, lambda s, p: streams.land_latest_complete_runs(s, "gradebook", record_schema, p), landing, paths, pages.schema)
+    assert os.listdir(paths.table("raw")) == before

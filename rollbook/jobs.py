@@ -8,10 +8,12 @@ checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.plans import audits, changes, data_tests, extract, history, layouts, linking, long, marts, publish, reports, serving, staging
+from rollbook.plans import audits, changes, data_tests, expiry, extract, history, layouts, linking, long, marts, publish, reports, serving, staging
 from rollbook.plans.warehouse import Warehouse
 from rollbook.session import new_output_dir
 from rollbook.sources.tables import SOURCE_TABLES, read_school_tables, read_table
@@ -296,6 +298,15 @@ def student_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.enrollment_history(spark, kept)
 
 
+def published_table_expiry(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every extract run's tables, and remove versions replaced a week before the
+    middle of March that no reader needs any more."""
+    published = expiry.PublishedVersions(spark, new_output_dir(spark, "published_versions"))
+    schemas = {name: read_table(spark, folder, name).schema for name in SOURCE_TABLES}
+    pages, reads = read_table(spark, folder, "term_pages"), read_table(spark, folder, "version_reads")
+    return expiry.expire(pages, reads, schemas, published, dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc))
+
+
 # Serving
 def attendance_filtered(spark: SparkSession, folder: str) -> DataFrame:
     return serving.attendance_page(read_table(spark, folder, "attendance"), course_id="VRT-MATH-9", limit=1000, offset=500)

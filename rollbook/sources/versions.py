@@ -41,6 +41,12 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest committed ``version=...`` folder under ``root``."""
     names = [n for n in child_folders(spark, root) if n.startswith("version=")]

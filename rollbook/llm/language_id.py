@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -143,11 +143,34 @@ def _has_letter(text: bytes) -> bool:
     return text.isalpha() or any(c.isalpha() for c in text.decode("utf-8", "replace"))
 
 
+def _predictions(texts: pa.Array, m: LanguageModel) -> tuple[pa.Array, pa.Array]:
+    scores = [_normalised(rows) @ m.weights + m.bias for rows in presence(texts, m.options)]
+    scores = np.concatenate(scores) if scores else np.zeros((0, len(m.languages)))
+    known = np.array([_has_letter(t) for t in _bytes(texts)], bool) & (len(m.languages) > 0)
+    best = scores.argmax(1) if m.languages else np.zeros(len(texts), int)
+    names = [m.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
+    top = scores.max(1) if m.languages else np.zeros(len(texts))
+    return pa.array(names, pa.string()), pa.array(np.where(known, np.clip((top + 1) / 2, 0, 1), 0.0), pa.float64())
+
+
+def language_of(text: Column, model: LanguageModel) -> Column:
+    """``struct<lang_pred string, score double>`` of ``text``, as ``identify_language``
+    has them. Only texts go to Python; the row's other columns stay where they are."""
+    sent = SparkSession.getActiveSession().sparkContext.broadcast(model)
+
+    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    def predict(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(_predictions(texts, sent.value), names=["lang_pred", "score"])
+
+    return predict(text.cast("string"))
+
+
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``documents`` with ``lang_pred`` and ``score`` (0 to 1) from ``text`` alone.
 
     A text that is NULL or has no letter gets ``und`` and 0, as does every text where
-    the model knows no language. Columns of these names are replaced.
+    the model knows no language. Columns of these names are replaced. Texts of any length
+    are read whole, a slice of texts at a time.
     """
     docs = documents.drop("lang_pred", "score")
     place = docs.columns.index("text")
@@ -155,18 +178,9 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        m = sent.value
         for batch in batches:
-            texts = batch.column(place)
-            scores = [_normalised(rows) @ m.weights + m.bias for rows in presence(texts, m.options)]
-            scores = np.concatenate(scores) if scores else np.zeros((0, len(m.languages)))
-            known = np.array([_has_letter(t) for t in _bytes(texts)], bool) & (len(m.languages) > 0)
-            best = scores.argmax(1) if m.languages else np.zeros(len(texts), int)
-            names = [m.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
-            top = scores.max(1) if m.languages else np.zeros(len(texts))
-            score = np.where(known, np.clip((top + 1) / 2, 0, 1), 0.0)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(names, pa.string()), pa.array(score, pa.float64())],
+                [*batch.columns, *_predictions(batch.column(place), sent.value)],
                 names=[*batch.schema.names, "lang_pred", "score"],
             )
 

@@ -4,26 +4,31 @@ Documents with similar words share a shard (see ``similar_shards``). Each shard
 BM25 index over its token ids. A seed document opens a window, all its
 ids query the index, and the best unused documents that fit join the window; the
 gap that remains takes the beginning of the best one that does not fit, whose rest
-opens the next window. So only the last sequence of a shard is short.
+opens the next window. So only the last sequence of an index is short. Shards are aimed
+at a size but some are larger; these are read and packed in parts, so that memory is
+bounded whatever a shard holds.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.similar_shards import Shards, Sketch, common_terms, fit_shards
+from rollbook.llm.similar_shards import DIMENSIONS, Shards, Sketch, common_terms, fit_shards
 
 # The byte-level BPE's split pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WRITTEN = 4096  # pieces in a batch of results
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -32,6 +37,7 @@ class PackOptions:
     length: int = 2048  # tokens in a sequence
     end_id: int = 1  # closes each document
     shard_bytes: int = 16 << 20  # text in a shard, about
+    index_tokens: int = 8 << 20  # tokens in one index; a larger shard gets several
     term_sample: int = 4096  # documents that tell how common each id is
     shard_sample: int = 32  # documents for each shard that tell where its borders lie
     neighbours: int = 32  # best documents tried whole before one is cut
@@ -71,7 +77,7 @@ class _Index:
         self.rows[self.row[terms[often]], docs[often]] = weights[often]
         rare = ~often & (df[terms] > 1)
         order = np.argsort(terms[rare], kind="stable")
-        self.docs, self.weights = docs[rare][order].astype(np.int64), weights[rare][order].astype(np.float64)
+        self.docs, self.weights = docs[rare][order], weights[rare][order]
         self.starts = np.concatenate(([0], np.cumsum(np.where(common | (df < 2), 0, df))))
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
@@ -151,35 +157,53 @@ def packed_pieces(documents: DataFrame, vocabulary: str, options: PackOptions =
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     docs = docs.withColumn("draw", F.xxhash64("doc_id", F.substring("text", 1, 64)))
     count, total = docs.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
-    sketch, shards = None, Shards()
-    if (total or 0) > options.shard_bytes:
-        sketch, shards = _fit(docs, ranks, count, total, options)
+    sketch, shards = _fit(docs, ranks, count, total or 0, options)
 
     def encode(batches):
         encoding = _encoding(ranks)
         for batch in batches:
             ids = [np.array([*encoding.encode_ordinary(t.as_py()), options.end_id], "<u4") for t in batch.column("text")]
             draws = batch.column("draw").to_numpy()
-            shard = shards.of(sketch.vectors(ids), draws) if sketch else np.zeros(len(ids), np.int64)
+            shard = shards.of(sketch.vectors(ids), draws)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "ids": pa.array([x.tobytes() for x in ids], pa.binary()), "shard": shard,
             })
 
-    def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-        number = shard.column("shard")[0].as_py()
-        ids = [np.frombuffer(x.as_py(), "<u4").astype(np.int32) for x in shard.column("ids")]
-        doc, start, length, sequence, offset = (np.array(c, np.int64) for c in zip(*pack_shard(ids, options), strict=True))
-        cut = [ids[d][s : s + n].astype("<u4").tobytes() for d, s, n in zip(doc, start, length, strict=True)]
-        return pa.table({
-            "doc_id": shard.column("doc_id").take(doc),
-            "start": start,
-            "length": length,
-            "ids": pa.array(cut, pa.binary()),
-            "doc_tokens": np.array([len(x) for x in ids], np.int64)[doc],
-            "sequence_id": (number << 32) + sequence,
-            "offset": offset,
-        })
+    def pack_part(rows: list[pa.RecordBatch], first: int) -> tuple[int, Iterator[pa.RecordBatch]]:
+        part = pa.Table.from_batches(rows).sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+        ids = [np.frombuffer(x.as_buffer(), "<i4") for x in part.column("ids")]
+        sizes = np.array([len(x) for x in ids], np.int64)
+        pieces = np.array(pack_shard(ids, options), np.int64).reshape(-1, 5)
+
+        def out():
+            for at in range(0, len(pieces), WRITTEN):
+                doc, start, length, sequence, offset = pieces[at : at + WRITTEN].T
+                cut = [ids[d][s : s + n].tobytes() for d, s, n in zip(doc, start, length, strict=True)]
+                doc_ids = part.column("doc_id").take(pa.array(doc)).combine_chunks()
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": doc_ids, "start": start, "length": length, "ids": pa.array(cut, pa.binary()),
+                    "doc_tokens": sizes[doc], "sequence_id": first + sequence, "offset": offset,
+                })
+
+        return int(pieces[:, 3].max()) + 1, out()
+
+    def pack(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, rows, tokens = shard[0].as_py() << 32, [], 0
+        for batch in batches:
+            lengths = np.cumsum(pc.binary_length(batch.column("ids")).to_numpy() // 4)
+            at = 0
+            while at < batch.num_rows:  # as many rows as the index has room for, one at least
+                before = lengths[at - 1] if at else 0
+                end = int(np.searchsorted(lengths, before + options.index_tokens - tokens, "right"))
+                end = max(end, at + 1 if not rows else at)
+                rows.append(batch.slice(at, end - at))
+                tokens, at = tokens + int(lengths[end - 1] if end else 0) - int(before), end
+                if at < batch.num_rows:
+                    count, pieces = pack_part(rows, first)
+                    yield from pieces
+                    first, rows, tokens = first + count, [], 0
+        if rows:
+            yield from pack_part(rows, first)[1]
 
     encoded = docs.mapInArrow(encode, "doc_id long, ids binary, shard long")
     return encoded.groupBy("shard").applyInArrow(pack, PIECES)
@@ -189,7 +213,7 @@ def _fit(docs: DataFrame, ranks: bytes, count: int, total: int, options: PackOpt
     """Learn from samples which terms are telling and where the shards' borders lie."""
 
     def sample(size: float) -> DataFrame:
-        return docs.filter(F.pmod("draw", F.lit(1 << 30)) < int(min(1.0, size / count) * (1 << 30)))
+        return docs.filter(F.pmod("draw", F.lit(1 << 30)) < int(min(1.0, size / max(count, 1)) * (1 << 30)))
 
     def count_terms(batches):
         encode = _encoding(ranks).encode_ordinary
@@ -212,6 +236,6 @@ def _fit(docs: DataFrame, ranks: bytes, count: int, total: int, options: PackOpt
     rows = sample(options.shard_sample * total / options.shard_bytes).withColumn("size", F.octet_length("text") + 1)
     rows = rows.mapInArrow(sketches, "draw long, size int, vector binary").toArrow()
     rows = rows.sort_by([("draw", "ascending"), ("vector", "ascending")])
-    vectors = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.float32).reshape(rows.num_rows, -1)
+    vectors = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.float32).reshape(rows.num_rows, DIMENSIONS)
     sizes = rows["size"].to_numpy().astype(float)
     return sketch, fit_shards(vectors, sizes * (total / max(sizes.sum(), 1)), options.shard_bytes)

@@ -43,6 +43,9 @@ from rollbook.operators.graph import link_components
 from rollbook.session import ensure_checkpoint_dir
 
 
+ADAPTED = 512  # documents whose prefixes are chosen at once
+
+
 @dataclass(frozen=True)
 class JoinOptions:
     words: int = 5  # words in a shingle
@@ -62,6 +65,15 @@ class JoinOptions:
         return -(-sizes * self.percent // (100 + self.percent))
 
 
+def _shingle_slices(batch: pa.RecordBatch, words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids and shingle sets of the batch's rows ``(doc_id, text)``, a bounded slice of text
+    at a time, so that memory does not follow the size of the batch."""
+    for first, data, bounds in slices(batch.column(1)):
+        found = words_of(data, bounds)
+        sets = [shingle_set(found.hashes[a:b], words) for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True)]
+        yield batch.column(0).slice(first, len(sets)), sets
+
+
 def _shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     for _, data, bounds in slices(texts):
         found = words_of(data, bounds)
@@ -74,16 +86,16 @@ def set_fingerprints(docs: DataFrame, options: JoinOptions) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            sets = list(_shingle_sets(batch.column(1), options.words))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([s.sum(dtype=np.uint64).astype(np.int64) for s in sets], pa.int64()),
-                    pa.array([mix(s + np.uint64(1)).sum(dtype=np.uint64).astype(np.int64) for s in sets], pa.int64()),
-                ],
-                names=["doc_id", "n_shingles", "print_a", "print_b"],
-            )
+            for ids, sets in _shingle_slices(batch, options.words):
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        ids,
+                        pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array([s.sum(dtype=np.uint64).astype(np.int64) for s in sets], pa.int64()),
+                        pa.array([mix(s + np.uint64(1)).sum(dtype=np.uint64).astype(np.int64) for s in sets], pa.int64()),
+                    ],
+                    names=["doc_id", "n_shingles", "print_a", "print_b"],
+                )
 
     return docs.mapInArrow(run, "doc_id long, n_shingles long, print_a long, print_b long")
 
@@ -95,20 +107,17 @@ def _entries(docs: DataFrame, short: bool, options: JoinOptions) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            kept, sizes = [], []
-            for s in _shingle_sets(batch.column(1), options.words):
-                kept.append((s[: options.short_prefix(len(s))] if short else s) >> np.uint64(16))
-                sizes.append(len(s))
-            lengths = [len(k) for k in kept]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate(kept or [np.zeros(0, np.uint64)]).view(np.int64)),
-                    pa.array(np.repeat(ids, lengths), pa.int64()),
-                    pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
-                ],
-                names=["shingle", "doc_id", "n"],
-            )
+            for ids, sets in _shingle_slices(batch, options.words):
+                kept = [(s[: options.short_prefix(len(s))] if short else s) >> np.uint64(16) for s in sets]
+                lengths = [len(k) for k in kept]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.concatenate(kept).view(np.int64)),
+                        pa.array(np.repeat(ids.to_numpy(zero_copy_only=False), lengths), pa.int64()),
+                        pa.array(np.repeat(np.array([len(s) for s in sets], np.int32), lengths)),
+                    ],
+                    names=["shingle", "doc_id", "n"],
+                )
 
     return docs.mapInArrow(run, "shingle long, doc_id long, n int")
 
@@ -119,7 +128,7 @@ def _adapt(postings: DataFrame, options: JoinOptions) -> DataFrame:
     and ``own``, how many shingles of no other document come before these."""
 
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(i, ADAPTED) for b in batches for i in range(0, b.num_rows, ADAPTED)):
             sizes, found = batch.column(1).to_numpy(zero_copy_only=False), batch.column(2)
             ends = np.cumsum(found.value_lengths().to_numpy(zero_copy_only=False))
             dfs, shingles = (c.to_numpy(zero_copy_only=False) for c in found.flatten().flatten())

@@ -23,11 +23,12 @@ def made_up_texts():
     return texts + [" ".join(word() for _ in range(9000)), None, "", "", "<|endoftext|>", "same", "same"]
 
 
-def test_round_trip_and_little_padding(spark):
+@pytest.mark.parametrize("index_tokens", [PackOptions.index_tokens, 9_000])
+def test_round_trip_and_little_padding(spark, index_tokens):
     texts = made_up_texts()
     rows = [(None if i == 3 else i, t, i, "s") for i, t in enumerate(texts)] + [(7, texts[7], 0, "s")]
     df = spark.createDataFrame(rows, "doc_id long, text string, start int, shard string")
-    options = PackOptions(length=256, shard_bytes=40_000)
+    options = PackOptions(length=256, shard_bytes=40_000, index_tokens=index_tokens)
     got = packed_pieces(df, RANKS, options).collect()
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
@@ -53,7 +54,8 @@ def test_round_trip_and_little_padding(spark):
             reached += parts[offset]
         assert reached <= 256
         short += reached < 256
-    assert short <= len({s >> 32 for s in sequences})
+    # The last one of each index; two indexes in a row hold more than one has room for.
+    assert short <= len({s >> 32 for s in sequences}) + 2 * sum(p.length for p in got) // index_tokens
 
 
 def test_neighbours_share_words():

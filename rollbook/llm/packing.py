@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -28,6 +28,7 @@ from rollbook.llm.similar_shards import DIMENSIONS, Shards, Sketch, common_terms
 
 # The byte-level BPE's split pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+ENCODED = 1 << 20
 WRITTEN = 4096  # pieces in a batch of results
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -53,6 +54,18 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     )
 
 
+def _text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` with about ``ENCODED`` bytes of text at a time, so that
+    memory does not follow the size of a batch."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy().astype(np.int64))
+        at = 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + ENCODED, "right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 class _Index:
     """BM25 over the token ids of a shard's documents."""
 
@@ -161,7 +174,7 @@ def packed_pieces(documents: DataFrame, vocabulary: str, options: PackOptions =
 
     def encode(batches):
         encoding = _encoding(ranks)
-        for batch in batches:
+        for batch in _text_slices(batches):
             ids = [np.array([*encoding.encode_ordinary(t.as_py()), options.end_id], "<u4") for t in batch.column("text")]
             draws = batch.column("draw").to_numpy()
             shard = shards.of(sketch.vectors(ids), draws)
@@ -217,7 +230,7 @@ def _fit(docs: DataFrame, ranks: bytes, count: int, total: int, options: PackOpt
 
     def count_terms(batches):
         encode = _encoding(ranks).encode_ordinary
-        for batch in batches:
+        for batch in _text_slices(batches):
             terms, found = common_terms([encode(t.as_py()) for t in batch.column("text")])
             yield pa.RecordBatch.from_pydict({"term": terms, "docs": found})
 
@@ -227,7 +240,7 @@ def _fit(docs: DataFrame, ranks: bytes, count: int, total: int, options: PackOpt
 
     def sketches(batches):
         encode = _encoding(ranks).encode_ordinary
-        for batch in batches:
+        for batch in _text_slices(batches):
             vectors = sketch.vectors([encode(t.as_py()) for t in batch.column("text")])
             yield pa.RecordBatch.from_pydict({
                 "draw": batch.column("draw"), "size": batch.column("size"), "vector": pa.array([v.tobytes() for v in vectors], pa.binary()),

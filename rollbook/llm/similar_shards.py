@@ -38,7 +38,8 @@ class Sketch:
     @cached_property
     def directions(self) -> np.ndarray:
         drawn = np.random.default_rng(0).standard_normal((len(self.idf), DIMENSIONS), np.float32)
-        return drawn * self.idf[:, None]
+        drawn *= self.idf[:, None]
+        return drawn
 
     def vectors(self, ids: Sequence[Sequence[int]]) -> np.ndarray:
         out = np.zeros((len(ids), DIMENSIONS), np.float32)

@@ -162,7 +162,8 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays(_predictions(texts, sent.value), names=["lang_pred", "score"])
 
-    return predict(text.cast("string"))
+    # A function that may give other results is not repeated where a filter reads its result.
+    return predict.asNondeterministic()(text.cast("string"))
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:

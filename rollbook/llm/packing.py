@@ -29,7 +29,7 @@ from rollbook.llm.similar_shards import DIMENSIONS, Shards, Sketch, common_terms
 # The byte-level BPE's split pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ENCODED = 1 << 20
-WRITTEN = 4096  # pieces in a batch of results
+WRITTEN = 1024  # pieces in a batch of results
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -71,12 +71,12 @@ class _Index:
 
     def __init__(self, ids: list[np.ndarray], options: PackOptions):
         self.options = options
-        found = [np.unique(x, return_counts=True) for x in ids]
+        found = [(t, c.astype(np.float32)) for t, c in (np.unique(x, return_counts=True) for x in ids)]
         self.terms = [t for t, _ in found]
         sizes = np.array([len(x) for x in ids], np.float32)
         docs = np.repeat(np.arange(len(ids), dtype=np.int32), [len(t) for t in self.terms])
         terms = np.concatenate(self.terms)
-        counts = np.concatenate([c for _, c in found]).astype(np.float32)
+        counts = np.concatenate([c for _, c in found])
         df = np.bincount(terms)
         self.idf = np.log1p((len(ids) - df + 0.5) / (df + 0.5)).astype(np.float32)
         long = options.k1 * (1 - options.b + options.b * sizes / sizes.mean())
@@ -184,6 +184,7 @@ def packed_pieces(documents: DataFrame, vocabulary: str, options: PackOptions =
 
     def pack_part(rows: list[pa.RecordBatch], first: int) -> tuple[int, Iterator[pa.RecordBatch]]:
         part = pa.Table.from_batches(rows).sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+        rows.clear()
         ids = [np.frombuffer(x.as_buffer(), "<i4") for x in part.column("ids")]
         sizes = np.array([len(x) for x in ids], np.int64)
         pieces = np.array(pack_shard(ids, options), np.int64).reshape(-1, 5)

@@ -30,11 +30,12 @@ first, then those that still lie across groups. Every link is verified on whole
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.bitmap import bitmap, flag_marked
@@ -44,6 +45,7 @@ from rollbook.session import ensure_checkpoint_dir
 
 
 ADAPTED = 512  # documents whose prefixes are chosen at once
+ARROW_ROWS = 1024  # rows sent to Python at once
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,18 @@ class JoinOptions:
         return -(-sizes * self.percent // (100 + self.percent))
 
 
+@contextmanager
+def arrow_batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send at most so many rows at once to Python in the jobs that run meanwhile."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _shingle_slices(batch: pa.RecordBatch, words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     """Ids and shingle sets of the batch's rows ``(doc_id, text)``, a bounded slice of text
     at a time, so that memory does not follow the size of the batch."""
@@ -265,6 +279,12 @@ def near_duplicate_groups(documents: DataFrame, options: JoinOptions = JoinOptio
     """
     ensure_checkpoint_dir(documents.sparkSession)
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # All Python work is done when this returns; its rows hold whole texts or their shingles.
+    with arrow_batches_of(documents.sparkSession, ARROW_ROWS):
+        return _groups(docs, options)
+
+
+def _groups(docs: DataFrame, options: JoinOptions) -> DataFrame:
     prints = set_fingerprints(docs, options).checkpoint()
     keys = ["n_shingles", "print_a", "print_b"]
     nodes = prints.filter("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("node"))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROLES = ("system", "user", "assistant")
@@ -101,15 +101,31 @@ def _rendered(turns: list[dict], entry: int, leave: int, last: bool, options: Re
 
 
 def _blocks(conversations: DataFrame, options: RepairOptions) -> DataFrame:
+    """The turns of each conversation in order, about ``block_turns`` to a block.
+
+    Turn numbers may have gaps or be missing, so blocks go by how many turns come before.
+    That is counted for ranges of turn numbers; only ranges after the first block, which
+    few conversations have, are looked up again.
+    """
     number = F.col("turn").cast("long")
     role = F.array_position(F.array(*map(F.lit, ROLES)), F.lower(F.trim(F.col("role").cast("string")))) - 1
     turn = F.struct(number.alias("turn"), F.coalesce(role, F.lit(-1)).cast("int").alias("role"), F.col("text").cast("string").alias("text"))
+    turns = conversations.select(
+        F.col("conv_id").cast("long").alias("conv_id"),
+        F.floor(number / options.block_turns).alias("range"),
+        turn.alias("t"),
+    )
+    earlier = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("range")).rowsBetween(Window.unboundedPreceding, -1)
+    later = (
+        turns.groupBy("conv_id", "range")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("conv_id", "range", F.floor(F.sum("n").over(earlier) / options.block_turns).alias("block"))
+        .filter("block > 0")
+    )
+    t, b = turns.alias("t"), later.alias("b")
     return (
-        conversations.select(
-            F.col("conv_id").cast("long").alias("conv_id"),
-            F.coalesce(F.floor(number / options.block_turns), F.lit(-1)).alias("block"),
-            turn.alias("t"),
-        )
+        t.join(b, F.expr("t.conv_id <=> b.conv_id and t.range = b.range"), "left")
+        .select("t.conv_id", F.coalesce("b.block", F.lit(0)).alias("block"), "t.t")
         .groupBy("conv_id", "block")
         .agg(F.sort_array(F.collect_list("t")).alias("turns"))
     )
@@ -118,8 +134,9 @@ def _blocks(conversations: DataFrame, options: RepairOptions) -> DataFrame:
 def rendered_chats(conversations: DataFrame, options: RepairOptions = RepairOptions()) -> DataFrame:
     """``conv_id``, ``part``, ``text``, ``n_turns`` and ``n_repaired``.
 
-    The texts of a conversation's parts, joined by ``part``, are its rendering; all but
-    very long conversations have the one part 0. Turns go by ``turn``, NULL first, then
+    The texts of a conversation's parts, joined by ``part``, are its rendering. One of
+    up to ``block_turns`` turns has the one part 0, whatever its turn numbers; a longer
+    one has a part for about every ``block_turns`` turns. Turns go by ``turn``, NULL first, then
     by role and text where ``turn`` repeats. A turn with an unknown or no role takes the role that
     costs least; a NULL text is empty. Rows without ``conv_id`` are one conversation.
     Other columns are ignored.

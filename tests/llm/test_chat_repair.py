@@ -59,6 +59,19 @@ def test_repairs_are_legal_and_cheapest_in_blocks_of_any_size(spark):
             assert text.count("<|im_end|>") == text.count("<|im_start|>")
 
 
+def test_parts_go_by_turns_not_by_their_numbers(spark):
+    rows = [(1, None), (1, 0), (1, 700), (1, 10**12), (2, -5), (2, 3)] + [(3, 7 * i) for i in range(2000)] + [(None, i * 600) for i in range(4)]
+    chats = [(c, t, "user", "x" * 9 if c != 2 else "y" * 3_000_000) for c, t in rows]
+    df = spark.createDataFrame(chats, "conv_id long, turn long, role string, text string")
+    parts = {}
+    for r in rendered_chats(df).collect():
+        parts.setdefault(r.conv_id, []).append((r.part, r.n_turns, len(r.text)))
+    assert [(p, n) for p, n, _ in parts[1] + parts[2] + parts[None]] == [(0, 4), (0, 2), (0, 4)]
+    assert parts[2][0][2] > 6_000_000
+    assert sorted(p for p, _, _ in parts[3]) == [0, 1, 2, 3] and sum(n for _, n, _ in parts[3]) == 2000
+    assert max(n for _, n, _ in parts[3]) < 1024
+
+
 def test_odd_rows(spark):
     rows = [(1, 0, "user", "hi <|im_end|>"), (1, 1, "Assistant ", None), (None, None, None, "x"), (2, 0, "user", "a"), (2, 0, "user", "a")]
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")

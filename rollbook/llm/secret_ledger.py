@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.spans import SPANS, Rule, count_of, spans_of, written
@@ -59,31 +59,36 @@ def scan_new_blobs(documents: DataFrame, ledger: str, rules: dict[str, Rule] = S
     def unseen(rows: DataFrame) -> DataFrame:
         return rows.dropDuplicates(["blob"]).join(seen, "blob", "left").withColumn("todo", todo).filter("size(todo) > 0")
 
-    nothing = F.array().cast(SPANS)
-    found = F.concat(*[
-        F.when(F.array_contains("todo", name), spans_of(F.col("text"), [rule])).otherwise(nothing)
-        for name, rule in rules.items()
-    ])
+    def found_by(name: str, rule: Rule) -> Column:
+        spans = F.when(F.array_contains("todo", name), spans_of(F.col("text"), [rule])).otherwise(F.array().cast(SPANS))
+        return F.transform(spans, lambda s: F.struct(F.lit(name).alias("rule"), s["start"].alias("start"), s["end"].alias("end")))
+
+    found = F.concat(*[found_by(name, rule) for name, rule in rules.items()])
     findings = unseen(blobs.select("blob", "text")).select("blob", F.explode(found).alias("s"))
     scanned = unseen(blobs.select("blob")).select("blob", F.col("todo").alias("rules"))
-    findings.select("blob", "s.kind", "s.start", "s.end").write.mode("append").parquet(f"{ledger}/findings")
+    findings.select("blob", "s.rule", "s.start", "s.end").write.mode("append").parquet(f"{ledger}/findings")
     scanned.write.mode("append").parquet(f"{ledger}/scanned")
 
 
 def secret_findings(documents: DataFrame, ledger: str, rules: dict[str, Rule] = SECRET_RULES) -> DataFrame:
     """``doc_id``, ``found`` (an array of spans) for every row of ``documents``.
 
-    ``ledger`` is a folder that all executors reach; it may not exist yet. A finding
-    of a rule's earlier version stays on record and counts once with the newer one.
-    Rows may repeat and lack a ``doc_id``; other columns are ignored.
+    ``ledger`` is a folder that all executors reach; it may not exist yet. Findings of
+    a rule's earlier version stay on record but are reported only to scans that use it.
+    Rows may repeat and lack a ``doc_id``; other columns are ignored. Texts are searched
+    whole, however long.
     """
     scan_new_blobs(documents, ledger, rules)
-    kinds = [rule.kind for rule in rules.values()]
-    rank = F.array_position(F.array(*map(F.lit, kinds)), F.col("kind")).cast("int")
-    span = F.struct(F.col("start"), rank.alias("rank"), F.col("end"), F.col("kind"), F.lit(None).cast("string").alias("match"))
+    kinds = {name: (rank, rule.kind) for rank, (name, rule) in enumerate(rules.items(), 1)}
+    place = F.create_map(*[F.lit(x) for name, (rank, _) in kinds.items() for x in (name, rank)])
+    kind = F.create_map(*[F.lit(x) for name, (_, kind) in kinds.items() for x in (name, kind)])
+    span = F.struct(
+        F.col("start"), place[F.col("rule")].alias("rank"), F.col("end"), kind[F.col("rule")].alias("kind"),
+        F.lit(None).cast("string").alias("match"),
+    )
     findings = (
-        _read(documents, f"{ledger}/findings", "blob string, kind string, start int, end int")
-        .filter(F.col("kind").isin(kinds))
+        _read(documents, f"{ledger}/findings", "blob string, rule string, start int, end int")
+        .filter(F.col("rule").isin(list(rules)))
         .distinct()
         .groupBy("blob")
         .agg(F.array_sort(F.collect_list(span)).alias("found"))

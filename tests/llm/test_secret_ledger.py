@@ -8,6 +8,7 @@ import random
 import re
 
 from rollbook.llm.secret_ledger import SECRET_RULES, scan_new_blobs, secret_report
+from rollbook.llm.spans import Rule
 from rollbook.session import new_output_dir
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -56,6 +57,17 @@ def test_only_new_contents_and_rules_are_scanned(spark):
     assert sum(r == ("access-1", "pem-1", "jwt-1") for _, r in scanned()) == 2
 
 
+def test_findings_of_a_corrected_rule_are_not_reported(spark):
+    ledger = new_output_dir(spark, "test-ledger")
+    docs = spark.createDataFrame([(1, "id " + "0" * 32), (2, "id " + "0a" * 16)], "doc_id long, text string")
+    spans = lambda rules: {r.doc_id: r.spans for r in secret_report(docs, ledger, rules).collect()}
+    first = {"hex-1": SECRET_RULES["hex-1"]}
+    assert spans(first) == {1: "hex:3:35", 2: "hex:3:35"}
+    corrected = {"hex-2": Rule("hex", r"[0-9a-f]{32,}", lambda m: m.rlike("[a-f]"))}
+    assert spans(corrected) == {1: "", 2: "hex:3:35"}
+    assert spans(first) == {1: "hex:3:35", 2: "hex:3:35"}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert secret_report(empty, new_output_dir(spark, "test-ledger")).collect() == []

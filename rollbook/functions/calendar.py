@@ -26,3 +26,8 @@ def month_name(d: Column) -> Column:
 
 def is_weekday(d: Column) -> Column:
     return F.weekday(d) < 5
+
+
+def utc_date(at: Column) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int"))

@@ -13,7 +13,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.plans import audits, changes, data_tests, expiry, extract, history, layouts, linking, long, marts, publish, reports, serving, staging
+from rollbook.plans import (
+    audits,
+    changes,
+    credited_grades,
+    data_tests,
+    expiry,
+    extract,
+    history,
+    layouts,
+    linking,
+    long,
+    marts,
+    publish,
+    reports,
+    serving,
+    staging,
+)
 from rollbook.plans.warehouse import Warehouse
 from rollbook.session import new_output_dir
 from rollbook.sources.tables import SOURCE_TABLES, read_school_tables, read_table
@@ -285,6 +301,12 @@ def score_change_audit(spark: SparkSession, folder: str) -> DataFrame:
     return changes.score_changes(read_table(spark, folder, "api_pages"), read_table(spark, folder, "gradebook").schema)
 
 
+def fact_grade_at_due_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores credited to the section and teacher that the student had when the item was due."""
+    pages = read_table(spark, folder, "term_pages")
+    return credited_grades.grades_at_due_date(pages, read_table(spark, folder, "gradebook").schema)
+
+
 def section_roster_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Students who moved to another section or teacher between extract runs."""
     return changes.roster_changes(read_table(spark, folder, "term_pages"), read_table(spark, folder, "gradebook").schema)

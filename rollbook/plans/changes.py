@@ -47,7 +47,7 @@ def _names(columns: Sequence[Column]) -> list[str]:
     return [f"s{i}" for i in range(len(columns))]
 
 
-def _gradebook_runs(pages: DataFrame, gradebook_schema: StructType) -> tuple[DataFrame, DataFrame]:
+def gradebook_runs(pages: DataFrame, gradebook_schema: StructType) -> tuple[DataFrame, DataFrame]:
     """Complete gradebook runs, and their records."""
     ensure_checkpoint_dir(pages.sparkSession)
     pages = pages.filter(F.col("endpoint") == "gradebook")
@@ -61,7 +61,7 @@ def score_changes(pages: DataFrame, gradebook_schema: StructType, test_prefix: s
     An enrollment's score for an item is the greatest over its records of the run. Rows
     stay wide until they are compared; only cells that differ become rows.
     """
-    runs, records = _gradebook_runs(pages, gradebook_schema)
+    runs, records = gradebook_runs(pages, gradebook_schema)
     headers = item_headers(stage_gradebook(records.drop("source_id", "run_id")), test_prefix)
     state = [F.max(nan_to_null(col(h.name))).alias(f"s{i}") for i, h in enumerate(headers)]
     cells = [
@@ -83,7 +83,7 @@ def roster_changes(pages: DataFrame, gradebook_schema: StructType) -> DataFrame:
 
     A missing teacher is a value of its own when sets are compared; the lists leave it out.
     """
-    runs, records = _gradebook_runs(pages, gradebook_schema)
+    runs, records = gradebook_runs(pages, gradebook_schema)
     values = lambda name: F.array_sort(F.collect_set(F.struct(col(name).alias("value"))))
     pairs = _consecutive(
         records, runs, ["student_id", "course_id"], [values("section_id").alias("s0"), values("teacher").alias("s1")]

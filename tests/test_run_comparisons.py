@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.config import ENROLLMENT_KEYS
-from rollbook.plans import changes, history
+from rollbook.plans import changes, credited_grades, history
+from rollbook.plans.long import item_headers
 from rollbook.plans.snapshot import SNAPSHOT_COLUMNS
-from rollbook.plans.staging import raw_item_columns
+from rollbook.plans.staging import raw_item_columns, stage_gradebook
 from rollbook.plans.warehouse import Warehouse
 from rollbook.sources.pages import extract_endpoint
 from rollbook.sources.tables import SOURCE_TABLES, SchoolTables, read_table
@@ -90,6 +91,37 @@ def test_score_changes_equal_a_comparison_of_all_cells(pages, spark):
     assert {tuple(r) for r in rows} == want and len(rows) == len(want)
 
 
+def test_grades_are_credited_to_the_class_at_the_due_date(pages, spark):
+    table, schema = pages
+    due = {h.name: h.due_date for h in item_headers(stage_gradebook(spark.createDataFrame([], schema)))}
+    page_rows, started = table.collect(), {}
+    for r in page_rows:
+        if r.endpoint == "gradebook":
+            key = r.source_id, r.run_id
+            started[key] = min(started.get(key, r.fetched_at), r.fetched_at)
+    day = {key: at.astimezone(dt.timezone.utc).date() for key, at in started.items()}
+    last = lambda value: (value is None, (value or "").encode())
+    want = {}
+    for source, by_run in runs_by_source(page_rows, "gradebook").items():
+        classes = defaultdict(lambda: defaultdict(set))
+        for run, records in by_run.items():
+            for r in records:
+                classes[r["student_id"], r["course_id"]][run].add((r["section_id"], r["teacher"]))
+        for r in by_run[max(by_run)]:
+            seen = classes[r["student_id"], r["course_id"]]
+            for item, date in due.items():
+                if r[item] is None:
+                    continue
+                key = (source, *[r[k] for k in ENROLLMENT_KEYS], item)
+                before = [run for run in seen if date is None or day[source, run] <= date]
+                run = max(before) if before else min(seen)
+                place = min(seen[run], key=lambda p: (p[0] != r["section_id"], last(p[0]), last(p[1])))
+                score = max(r[item], want[key][1]) if key in want else r[item]
+                want[key] = date, score, run, *place
+    rows = credited_grades.grades_at_due_date(table, schema).collect()
+    assert {tuple(r)[:5]: tuple(r)[5:] for r in rows} == want and len(rows) == len(want)
+
+
 def test_roster_changes_equal_a_comparison_of_sets(pages):
     table, schema = pages
 

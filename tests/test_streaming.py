@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook import jobs
 from rollbook.sources.pages import extract_endpoint
 from rollbook.sources.tables import read_table
 from rollbook.streaming import pages as streams
@@ -132,3 +133,22 @@ def test_a_batch_reads_only_what_it_touches(spark, page_rows):
     _drop(renamed.filter("run_id = 1002 and page_offset > 0"), landing, "c")
     _run(spark, lambda s, p: streams.land_latest_complete_runs(s, "gradebook", record_schema, p), landing, paths, pages.schema)
     assert os.listdir(paths.table("raw")) == before
+
+
+@pytest.mark.parametrize("parts", [0, 3])
+def test_page_table_may_be_one_file_or_a_folder_of_files(spark, parts):
+    import duckdb
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = os.path.join(root, "api_pages.parquet")
+    rows = """SELECT 'D1' AS source_id, 'isat' AS endpoint, 1::BIGINT AS run_id, i * 2 AS page_offset, 2::BIGINT AS page_limit,
+                     TIMESTAMPTZ '2026-03-01 10:00:00+00' AS fetched_at, CASE WHEN i = 4 THEN 500 ELSE 200 END::BIGINT AS status_code,
+                     '{"total": 9, "limit": 2, "offset": 0, "data": [{}, {}]}' AS body
+              FROM range(6) r(i)"""
+    if parts:
+        os.mkdir(table)
+    for part in range(max(parts, 1)):
+        path = os.path.join(table, f"part-{part}.parquet") if parts else table
+        duckdb.sql(f"COPY (SELECT * FROM ({rows}) WHERE page_offset / 2 % {max(parts, 1)} = {part}) TO '{path}' (FORMAT parquet)")
+    total = jobs.stream_fetch_monitor(spark, root).collect()
+    assert [(r.endpoint, r.fetches, r.failures, r.records) for r in total] == [("isat", 6, 1, 10)]

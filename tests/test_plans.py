@@ -41,3 +41,14 @@ def test_only_needed_columns_are_read(spark, small_folder):
 def test_unpivot_stays_in_one_stage(spark, small_folder):
     plan = physical(jobs.attendance_long(spark, small_folder))
     assert "Exchange" not in plan and "Generate" in plan
+
+
+def test_wide_rows_of_a_fact_move_once(spark, small_folder):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = physical(jobs.fact_attendance(spark, small_folder)).split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
+    assert sum("day_2026" in below for below in moved) == 1

@@ -43,6 +43,11 @@ def test_unpivot_stays_in_one_stage(spark, small_folder):
     assert "Exchange" not in plan and "Generate" in plan
 
 
+def test_unpivoted_rows_carry_only_their_values(spark, small_folder):
+    plan = physical(jobs.grades_long(spark, small_folder))
+    assert "Generate posexplode(array(" in plan and "struct(" not in plan
+
+
 def test_wide_rows_of_a_fact_move_once(spark, small_folder):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

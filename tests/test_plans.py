@@ -57,3 +57,8 @@ def test_wide_rows_of_a_fact_move_once(spark, small_folder):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     moved = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
     assert sum("day_2026" in below for below in moved) == 1
+
+
+def test_snapshot_rows_multiply_after_the_last_shuffle(spark, small_folder):
+    plan = physical(jobs.student_snapshot(spark, small_folder))
+    assert plan.split("Exchange")[0].count("Generate explode") == 3

@@ -29,3 +29,23 @@ def test_stored_snapshot_does_not_repeat_enrollments_per_teacher(spark, co_taugh
     assert rows.count() == rows.select(keys).distinct().count() < snapshot.count()
     read = incremental.read_snapshot(co_taught, stored)
     assert read.exceptAll(snapshot).isEmpty() and snapshot.exceptAll(read).isEmpty()
+
+
+def test_rows_before_adds_up_copies_in_order(spark):
+    rows = [(i * 7 % 101, i % 4 + 1) for i in range(101)]
+    got = rows_before(spark.createDataFrame(rows, "k long, n long").repartition(5), [F.col("k").asc()], "n", "before")
+    want, total = {}, 0
+    for k, n in sorted(rows):
+        want[k], total = total, total + n
+    assert {r.k: r.before for r in got.collect()} == want
+
+
+def test_dashboard_sorts_enrollments_not_their_copies(co_taught):
+    matched = co_taught.matched_enrollments()
+    ordered = marts._ordered_enrollments(matched, co_taught.settings.thresholds, False)
+    dashboard = co_taught.dashboard().drop("row_position")
+    assert ordered.count() < dashboard.count()
+    whole = marts.dashboard_rows(co_taught.snapshot())
+    assert dashboard.exceptAll(whole).isEmpty() and whole.exceptAll(dashboard).isEmpty()
+    at = sorted(r.row_position for r in co_taught.dashboard().select("row_position").collect())
+    assert at == list(range(1, len(at) + 1))

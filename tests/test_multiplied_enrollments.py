@@ -49,3 +49,12 @@ def test_dashboard_sorts_enrollments_not_their_copies(co_taught):
     assert dashboard.exceptAll(whole).isEmpty() and whole.exceptAll(dashboard).isEmpty()
     at = sorted(r.row_position for r in co_taught.dashboard().select("row_position").collect())
     assert at == list(range(1, len(at) + 1))
+
+
+def test_records_put_together_equal_whole_ones(co_taught):
+    import json
+
+    whole = {r.row_position: json.loads(r.record) for r in marts.dashboard_json(co_taught.dashboard()).collect()}
+    parts = {r.row_position: json.loads(r.record) for r in marts.dashboard_records(co_taught.matched_enrollments()).collect()}
+    assert parts == whole
+    assert all(list(parts[i]) == list(whole[i]) for i in whole)

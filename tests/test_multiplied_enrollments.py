@@ -58,3 +58,9 @@ def test_records_put_together_equal_whole_ones(co_taught):
     parts = {r.row_position: json.loads(r.record) for r in marts.dashboard_records(co_taught.matched_enrollments()).collect()}
     assert parts == whole
     assert all(list(parts[i]) == list(whole[i]) for i in whole)
+
+
+def test_trends_count_enrollments_by_their_copies(spark):
+    rows = [("C", "S", "Failing", 1, 3), ("C", "S", "Failing", 1, 2), ("C", "S", "Failing", 2, 1)]
+    enrollments = spark.createDataFrame(rows, "course_id string, section_id string, trend_status string, student_id long, copies long")
+    assert [tuple(r) for r in reports.trend_counts_by_class(enrollments).collect()] == [("C", "S", "Failing", 6, 2)]

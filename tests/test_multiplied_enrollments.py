@@ -64,3 +64,12 @@ def test_trends_count_enrollments_by_their_copies(spark):
     rows = [("C", "S", "Failing", 1, 3), ("C", "S", "Failing", 1, 2), ("C", "S", "Failing", 2, 1)]
     enrollments = spark.createDataFrame(rows, "course_id string, section_id string, trend_status string, student_id long, copies long")
     assert [tuple(r) for r in reports.trend_counts_by_class(enrollments).collect()] == [("C", "S", "Failing", 6, 2)]
+
+
+def test_lowest_grades_rank_enrollments_by_their_copies(spark):
+    rows = [("C", "S", 1, "Aa", 50.0, 4), ("C", "S", 2, "Bb", 60.0, 2), ("C", "S", 3, "Cc", 70.0, 1)]
+    enrollments = spark.createDataFrame(
+        rows, "course_id string, section_id string, student_id long, student_name string, current_grade double, copies long"
+    )
+    got = sorted((r["rank"], r.student_id) for r in reports.lowest_grades_per_class(enrollments).collect())
+    assert got == [(1, 1)] * 4 + [(5, 2)] * 2

@@ -73,3 +73,14 @@ def test_lowest_grades_rank_enrollments_by_their_copies(spark):
     )
     got = sorted((r["rank"], r.student_id) for r in reports.lowest_grades_per_class(enrollments).collect())
     assert got == [(1, 1)] * 4 + [(5, 2)] * 2
+
+
+def test_keys_are_counted_without_a_row_per_tested_column(spark):
+    table = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (None, "a")], "k long, v string")
+    tests = {"t": data_tests.TableTests(unique=["k,v", "k"], references={"v": ("d", "v")})}
+    counts = data_tests.value_counts({"t": table, "d": table.select("v").distinct()}, tests)
+    got = {(r.column_name, r.value): r.n for r in counts.filter("table_name = 't'").groupBy("column_name", "value").agg(F.sum("n").alias("n")).collect()}
+    assert got == {
+        ("k,v", '["1","a"]'): 2, ("k,v", None): 2, ("k", "1"): 2, ("k", "2"): 1, ("k", None): 1, ("v", "a"): 3, ("v", None): 1,
+    }
+    assert "Generate" not in counts._jdf.queryExecution().executedPlan().toString()

@@ -18,11 +18,8 @@ def attendance_wide(attendance_long: DataFrame) -> DataFrame:
     """One row per (student, name, course, section); a column per day that has
     any mark, in date order, holding the greatest mark of the key that day."""
     days = sorted(r["school_date"] for r in attendance_long.select("school_date").distinct().collect())
-    headers = [day_header(d) for d in days]
-    named = attendance_long.select(
-        *SHEET_IDS, F.concat(F.lit("day_"), F.date_format("school_date", "yyyy_MM_dd")).alias("day"), "attendance_status"
-    )
-    return pivot_wide(named, SHEET_IDS, "day", "attendance_status", headers)
+    headers = {day_header(d): d for d in days}
+    return pivot_wide(attendance_long, SHEET_IDS, "school_date", "attendance_status", headers)
 
 
 def gradebook_wide(stg_gradebook: DataFrame, item_order: list[str]) -> DataFrame:

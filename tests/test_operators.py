@@ -10,6 +10,7 @@ from rollbook.functions import rules
 from rollbook.functions.headers import parse_day_header, parse_item_header
 from rollbook.operators.numbering import number_rows
 from rollbook.operators.paging import all_columns_order, check_page, filter_equalities, lookup, page
+from rollbook.operators.reshape import pivot_wide
 
 
 def test_item_headers_parse_type_number_and_date():
@@ -112,3 +113,11 @@ def test_calendar_matches_equivalent_sql(spark):
     got = sorted(tuple(r) for r in dim_date(spark).collect())
     assert len(got) == 83
     assert got == sorted(tuple(r) for r in duckdb.sql(DIM_DATE_SQL).fetchall())
+
+
+def test_pivot_keeps_the_greatest_value_of_each_header(spark):
+    headers = {f"h{i}": i for i in range(70)}
+    rows = [(1, 0, "a"), (1, 63, "a"), (1, 64, "a"), (1, 64, "b"), (1, 69, None), (None, 63, "c"), (None, 63, "b"), (2, 99, "a")]
+    long = spark.createDataFrame(rows, "id int, header int, value string")
+    found = {r.id: {h: r[h] for h in headers if r[h] is not None} for r in pivot_wide(long, ["id"], "header", "value", headers).collect()}
+    assert found == {1: {"h0": "a", "h63": "a", "h64": "b"}, None: {"h63": "c"}, 2: {}}

@@ -43,6 +43,13 @@ def test_unpivot_stays_in_one_stage(spark, small_folder):
     assert "Exchange" not in plan and "Generate" in plan
 
 
+def test_pivot_merges_marks_before_it_sorts_or_moves_them(spark, small_folder):
+    lines = physical(jobs.pivot_attendance_wide(spark, small_folder)).split("\n")
+    marks = next(i for i, line in enumerate(lines) if "Generate" in line)
+    moved = max(i for i, line in enumerate(lines[:marks]) if "Exchange" in line)
+    assert not any("Sort" in line for line in lines[moved:marks]), lines
+
+
 def test_unpivoted_rows_carry_only_their_values(spark, small_folder):
     plan = physical(jobs.grades_long(spark, small_folder))
     assert "Generate posexplode(array(" in plan and "struct(" not in plan

@@ -24,7 +24,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.similar_shards import DIMENSIONS, Shards, Sketch, common_terms, fit_shards
+from rollbook.llm.similar_shards import CELLS, Cells, Shards, Sketch, common_terms, fit_shards
+from rollbook.session import store_rows
 
 # The byte-level BPE's split pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,8 +40,7 @@ class PackOptions:
     end_id: int = 1  # closes each document
     shard_bytes: int = 16 << 20  # text in a shard, about
     index_tokens: int = 8 << 20  # tokens in one index; a larger shard gets several
-    term_sample: int = 4096  # documents that tell how common each id is
-    shard_sample: int = 32  # documents for each shard that tell where its borders lie
+    shard_cells: int = 32  # cells of alike documents for each shard, which tell where its borders lie
     neighbours: int = 32  # best documents tried whole before one is cut
     k1: float = 1.2
     b: float = 0.75
@@ -71,7 +71,7 @@ class _Index:
 
     def __init__(self, ids: list[np.ndarray], options: PackOptions):
         self.options = options
-        found = [(t, c.astype(np.float32)) for t, c in (np.unique(x, return_counts=True) for x in ids)]
+        found = [(t.astype(np.int32), c.astype(np.float32)) for t, c in (np.unique(x, return_counts=True) for x in ids)]
         self.terms = [t for t, _ in found]
         sizes = np.array([len(x) for x in ids], np.float32)
         docs = np.repeat(np.arange(len(ids), dtype=np.int32), [len(t) for t in self.terms])
@@ -92,22 +92,36 @@ class _Index:
         order = np.argsort(terms[rare], kind="stable")
         self.docs, self.weights = docs[rare][order], weights[rare][order]
         self.starts = np.concatenate(([0], np.cumsum(np.where(common | (df < 2), 0, df))))
+        self.held = np.arange(len(ids))  # the document of each column of weights
+
+    def _drop_used(self, unused: np.ndarray) -> None:
+        keep = unused[self.held]
+        self.held, self.rows = self.held[keep], self.rows.compress(keep, 1)
+        kept = keep[self.docs]
+        self.docs, self.weights = (np.cumsum(keep) - 1)[self.docs[kept]], self.weights[kept]
+        self.starts = np.concatenate(([0], np.cumsum(kept)))[self.starts]
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """The best unused documents, best first; ones that share nothing come last."""
+        """The best unused documents, best first; ones that share nothing come last.
+        A document that was used once stays so."""
+        if np.count_nonzero(unused) < 0.9 * len(self.held):
+            self._drop_used(unused)
+        if not len(self.held):
+            return self.held
         terms = self.terms[seed]
         row = self.row[terms]
         spans = [slice(a, b) for a, b in zip(self.starts[terms], self.starts[terms + 1], strict=True) if a < b]
-        scores = np.zeros(len(unused))
+        scores = np.zeros(len(self.held), np.float32)
+        for r in row[row >= 0].tolist():  # adding row by row needs no copy of them all
+            scores += self.rows[r]
         if spans:
             docs, weights = (np.concatenate([x[s] for s in spans]) for x in (self.docs, self.weights))
-            scores += np.bincount(docs, weights, len(unused))
-        scores += self.rows[row[row >= 0]].sum(0)
-        scores[~unused] = -1
+            scores = scores + np.bincount(docs, weights, len(scores))
+        scores[~unused[self.held]] = -1
         count = min(self.options.neighbours, len(scores) - 1)
         best = np.argpartition(-scores, count)[: count + 1]
         best = best[np.lexsort((best, -scores[best]))]
-        return best[scores[best] >= 0]
+        return self.held[best[scores[best] >= 0]]
 
 
 def pack_shard(ids: list[np.ndarray], options: PackOptions) -> list[tuple[int, int, int, int, int]]:
@@ -166,33 +180,44 @@ def packed_pieces(documents: DataFrame, vocabulary: str, options: PackOptions =
     """
     with open(os.path.expanduser(vocabulary), "rb") as f:
         ranks = f.read()
+    width = 2 if max(_encoding(ranks).max_token_value, options.end_id) < 1 << 16 else 4
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     docs = docs.withColumn("draw", F.xxhash64("doc_id", F.substring("text", 1, 64)))
-    count, total = docs.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
-    sketch, shards = _fit(docs, ranks, count, total or 0, options)
 
     def encode(batches):
         encoding = _encoding(ranks)
         for batch in _text_slices(batches):
-            ids = [np.array([*encoding.encode_ordinary(t.as_py()), options.end_id], "<u4") for t in batch.column("text")]
-            draws = batch.column("draw").to_numpy()
-            shard = shards.of(sketch.vectors(ids), draws)
+            ids = [np.array([*encoding.encode_ordinary(t.as_py()), options.end_id], f"<u{width}") for t in batch.column("text")]
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "ids": pa.array([x.tobytes() for x in ids], pa.binary()), "shard": shard,
+                "doc_id": batch.column("doc_id"), "draw": batch.column("draw"),
+                "size": pc.add(pc.binary_length(batch.column("text")), 1),
+                "ids": pa.array([x.tobytes() for x in ids], pa.binary()),
+                "terms": pa.array([np.unique(x).tobytes() for x in ids], pa.binary()),
             })
 
+    # Stored once, as every text is needed again: to count terms, to find the borders
+    # of the shards and to be packed.
+    encoded = docs.mapInArrow(encode, "doc_id long, draw long, size long, ids binary, terms binary")
+    encoded = store_rows(encoded, "encoded-documents")
+    sketch, shards = _fit(encoded, width, options)
+
+    def deal(batches):
+        for batch in batches:
+            shard = shards.of(sketch.vectors(_numbers(batch.column("terms"), width)), batch.column("draw").to_numpy())
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "ids": batch.column("ids"), "shard": shard})
+
     def pack_part(rows: list[pa.RecordBatch], first: int) -> tuple[int, Iterator[pa.RecordBatch]]:
         part = pa.Table.from_batches(rows).sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         rows.clear()
-        ids = [np.frombuffer(x.as_buffer(), "<i4") for x in part.column("ids")]
+        ids = _numbers(part.column("ids"), width)
         sizes = np.array([len(x) for x in ids], np.int64)
         pieces = np.array(pack_shard(ids, options), np.int64).reshape(-1, 5)
 
         def out():
             for at in range(0, len(pieces), WRITTEN):
                 doc, start, length, sequence, offset = pieces[at : at + WRITTEN].T
-                cut = [ids[d][s : s + n].tobytes() for d, s, n in zip(doc, start, length, strict=True)]
+                cut = [ids[d][s : s + n].astype("<u4").tobytes() for d, s, n in zip(doc, start, length, strict=True)]
                 doc_ids = part.column("doc_id").take(pa.array(doc)).combine_chunks()
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": doc_ids, "start": start, "length": length, "ids": pa.array(cut, pa.binary()),
@@ -204,7 +229,7 @@ def packed_pieces(documents: DataFrame, vocabulary: str, options: PackOptions =
     def pack(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, rows, tokens = shard[0].as_py() << 32, [], 0
         for batch in batches:
-            lengths = np.cumsum(pc.binary_length(batch.column("ids")).to_numpy() // 4)
+            lengths = np.cumsum(pc.binary_length(batch.column("ids")).to_numpy() // width)
             at = 0
             while at < batch.num_rows:  # as many rows as the index has room for, one at least
                 before = lengths[at - 1] if at else 0
@@ -219,37 +244,43 @@ def packed_pieces(documents: DataFrame, vocabulary: str, options: PackOptions =
         if rows:
             yield from pack_part(rows, first)[1]
 
-    encoded = docs.mapInArrow(encode, "doc_id long, ids binary, shard long")
-    return encoded.groupBy("shard").applyInArrow(pack, PIECES)
+    dealt = encoded.select("doc_id", "draw", "ids", "terms").mapInArrow(deal, "doc_id long, ids binary, shard long")
+    return dealt.groupBy("shard").applyInArrow(pack, PIECES)
 
 
-def _fit(docs: DataFrame, ranks: bytes, count: int, total: int, options: PackOptions) -> tuple[Sketch, Shards]:
-    """Learn from samples which terms are telling and where the shards' borders lie."""
+def _numbers(column: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), f"<u{width}") for x in column]
 
-    def sample(size: float) -> DataFrame:
-        return docs.filter(F.pmod("draw", F.lit(1 << 30)) < int(min(1.0, size / max(count, 1)) * (1 << 30)))
+
+def _fit(encoded: DataFrame, width: int, options: PackOptions) -> tuple[Sketch, Shards]:
+    """Learn from all documents which terms are telling and where the shards' borders lie."""
+    count, total = encoded.agg(F.count("*"), F.sum("size")).first()
 
     def count_terms(batches):
-        encode = _encoding(ranks).encode_ordinary
-        for batch in _text_slices(batches):
-            terms, found = common_terms([encode(t.as_py()) for t in batch.column("text")])
-            yield pa.RecordBatch.from_pydict({"term": terms, "docs": found})
+        docs = np.zeros(0, np.int64)
+        for batch in batches:
+            terms, found = common_terms(_numbers(batch.column("terms"), width))
+            docs = np.append(docs, np.zeros(max(0, int(terms.max(initial=-1)) + 1 - len(docs)), np.int64))
+            docs[terms] += found
+        terms = np.flatnonzero(docs)
+        yield pa.RecordBatch.from_pydict({"term": terms, "docs": docs[terms]})
 
-    counts = sample(options.term_sample).mapInArrow(count_terms, "term long, docs long")
+    counts = encoded.select("terms").mapInArrow(count_terms, "term long, docs long")
     counts = counts.groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
-    sketch = Sketch.of_counts(counts["term"].to_numpy(), counts["docs"].to_numpy(), min(count, options.term_sample))
+    sketch = Sketch.of_counts(counts["term"].to_numpy(), counts["docs"].to_numpy(), count)
+    bits = Cells.bits_for(options.shard_cells * (total or 0) / options.shard_bytes)
 
-    def sketches(batches):
-        encode = _encoding(ranks).encode_ordinary
-        for batch in _text_slices(batches):
-            vectors = sketch.vectors([encode(t.as_py()) for t in batch.column("text")])
-            yield pa.RecordBatch.from_pydict({
-                "draw": batch.column("draw"), "size": batch.column("size"), "vector": pa.array([v.tobytes() for v in vectors], pa.binary()),
-            })
+    def summed(batches):
+        cells = Cells(bits)
+        for batch in batches:
+            cells.add(sketch.vectors(_numbers(batch.column("terms"), width)), batch.column("size").to_numpy())
+        yield from cells.batches()
+
+    def merged(batches):
+        cells = Cells(bits)
+        for batch in batches:
+            cells.merge(batch)
+        yield from cells.batches()
 
-    rows = sample(options.shard_sample * total / options.shard_bytes).withColumn("size", F.octet_length("text") + 1)
-    rows = rows.mapInArrow(sketches, "draw long, size int, vector binary").toArrow()
-    rows = rows.sort_by([("draw", "ascending"), ("vector", "ascending")])
-    vectors = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.float32).reshape(rows.num_rows, DIMENSIONS)
-    sizes = rows["size"].to_numpy().astype(float)
-    return sketch, fit_shards(vectors, sizes * (total / max(sizes.sum(), 1)), options.shard_bytes)
+    cells = encoded.select("terms", "size").mapInArrow(summed, CELLS).repartition("cell").mapInArrow(merged, CELLS)
+    return sketch, fit_shards(*Cells.middles(cells.toArrow()), options.shard_bytes)

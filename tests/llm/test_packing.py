@@ -92,6 +92,19 @@ def test_similar_documents_share_a_shard(spark):
     assert len(topics) >= 4 and all(len(t) == 1 for t in topics.values())
 
 
+def test_few_long_documents_tell_where_shards_end(spark):
+    rng = random.Random(6)
+    words = [[f"{a}{b}{topic}" for a in "bdfgk" for b in "aeiou"] for topic in ("lor", "min", "tas")]
+    texts = [" ".join(rng.choices(words[i % 2], k=10)) for i in range(3000)]
+    texts += [" ".join(rng.choices(words[2], k=7000)) for _ in range(4)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    options = PackOptions(length=512, shard_bytes=sum(map(len, texts)) // 4)
+    shards = defaultdict(set)
+    for p in packed_pieces(df, RANKS, options).collect():
+        shards[p.doc_id >= 3000].add(p.sequence_id >> 32)
+    assert not shards[True] & shards[False]
+
+
 def test_many_copies_are_dealt_over_shards():
     rng = np.random.default_rng(5)
     ids = [np.arange(50)] * 600 + [rng.integers(50, 500, 50) for _ in range(200)]

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from rollbook.llm.similar_shards import CELLS, Cells, Shards, Sketch, common_terms, fit_shards
 from rollbook.session import store_rows
 
-# The byte-level BPE's split pattern.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The byte-level BPE's split pattern, with possessive quantifiers, which never go back.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 ENCODED = 1 << 20
 WRITTEN = 1024  # pieces in a batch of results
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -106,22 +106,22 @@ class _Index:
         A document that was used once stays so."""
         if np.count_nonzero(unused) < 0.9 * len(self.held):
             self._drop_used(unused)
-        if not len(self.held):
-            return self.held
         terms = self.terms[seed]
         row = self.row[terms]
         spans = [slice(a, b) for a, b in zip(self.starts[terms], self.starts[terms + 1], strict=True) if a < b]
-        scores = np.zeros(len(self.held), np.float32)
+        found = np.zeros(len(self.held), np.float32)
         for r in row[row >= 0].tolist():  # adding row by row needs no copy of them all
-            scores += self.rows[r]
+            found += self.rows[r]
         if spans:
             docs, weights = (np.concatenate([x[s] for s in spans]) for x in (self.docs, self.weights))
-            scores = scores + np.bincount(docs, weights, len(scores))
-        scores[~unused[self.held]] = -1
+            found = found + np.bincount(docs, weights, len(found))
+        scores = np.full(len(unused), -1.0)
+        scores[self.held] = found
+        scores[~unused] = -1
         count = min(self.options.neighbours, len(scores) - 1)
         best = np.argpartition(-scores, count)[: count + 1]
         best = best[np.lexsort((best, -scores[best]))]
-        return self.held[best[scores[best] >= 0]]
+        return best[scores[best] >= 0]
 
 
 def pack_shard(ids: list[np.ndarray], options: PackOptions) -> list[tuple[int, int, int, int, int]]:
